@@ -9,7 +9,10 @@ from ridetime.config import EARTH_RADIUS_M
 
 
 def _c(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(x)
+    """Column as given; a string names a column; a number is a literal."""
+    if isinstance(x, Column):
+        return x
+    return F.col(x) if isinstance(x, str) else F.lit(x)
 
 
 def haversine_m(lat, lon, lat0, lon0, radius_m: float = EARTH_RADIUS_M) -> Column:

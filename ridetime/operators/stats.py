@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridetime.functions import day_type
+from ridetime.config import LOCAL_TZ
+from ridetime.functions import day_type, local_time
 from ridetime.operators.joins import join_on_keys
 from ridetime.operators.percentiles import observed_percentiles
 
@@ -102,3 +103,22 @@ def trips_by_line(trips: DataFrame) -> DataFrame:
     return join_on_keys(agg, pct, keys).select(
         *keys, "trips", "vehicles", "p50_minutes", "p90_minutes", "min_minutes", "max_minutes"
     )
+
+
+def zone_dwell_stats(visits: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per zone and local hour of entry: visits, single-sighting visits and
+    observed p50/p90 of the minutes spent."""
+    v = visits.select(
+        "zone",
+        F.hour(local_time("entered_at", tz)).cast("int").alias("hour_local"),
+        ((F.unix_micros("left_at") - F.unix_micros("entered_at")) / 1e6 / 60).alias("dwell_minutes"),
+        (F.col("entered_at") == F.col("left_at")).alias("_single"),
+    )
+    keys = ["zone", "hour_local"]
+    pct = observed_percentiles(v, keys, "dwell_minutes", {"p50_dwell_minutes": 0.5, "p90_dwell_minutes": 0.9})
+    agg = v.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("_single"), 1)).alias("single_sightings")
+    )
+    return join_on_keys(agg, pct, keys).select(
+        *keys, "visits", "single_sightings", "p50_dwell_minutes", "p90_dwell_minutes"
+    )

@@ -8,9 +8,11 @@ as a named table in ``database``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetime.operators import cleaning, stats, trips, visits, zones
+from ridetime.operators import cleaning, fleet, landing, monitoring, registry, stats, trips, visits, zones
 from ridetime.plans import layers
 from ridetime.session import use_utc
 from ridetime.sources.catalog import ensure_database, qualified
@@ -18,6 +20,8 @@ from ridetime.sources.tables import landed_snapshots, read_table
 
 DATABASE = "ridetime"
 
+_log = logging.getLogger("ridetime")
+
 
 def _start(spark: SparkSession) -> None:
     use_utc(spark)
@@ -169,3 +173,211 @@ def trips_by_line(spark: SparkSession, tables: str) -> DataFrame:
     """Ride-time statistics per line, direction and trip label."""
     _start(spark)
     return stats.trips_by_line(_trips(spark, tables))
+
+
+# --- registry ---------------------------------------------------------------
+
+
+def _watch(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "watchlist")
+
+
+def _registry(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "registry")
+
+
+def load_watchlist(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct watched (line, direction) pairs."""
+    _start(spark)
+    return registry.load_watchlist(_watch(spark, tables))
+
+
+def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct watched line names, sorted."""
+    _start(spark)
+    return registry.distinct_lines(_watch(spark, tables))
+
+
+def split_line_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Watched names split into number and suffix."""
+    _start(spark)
+    return registry.split_line_names(_watch(spark, tables))
+
+
+def match_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """Registry rows matching a watched name, every direction kept."""
+    _start(spark)
+    return registry.match_registry(_watch(spark, tables), _registry(spark, tables))
+
+
+def resolve_watchlist(spark: SparkSession, tables: str) -> DataFrame:
+    """Line codes and signs of the watched pairs; unresolved pairs are logged."""
+    _start(spark)
+    w, r = _watch(spark, tables), _registry(spark, tables)
+    missing = registry.missing_lines(w, r).collect() if _log.isEnabledFor(logging.WARNING) else []
+    if missing:
+        _log.warning("lines not found in the registry: %s", [(m["line"], m["direction"]) for m in missing])
+    return registry.resolve_watchlist(w, r)
+
+
+def missing_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Watched pairs the registry does not resolve, sorted."""
+    _start(spark)
+    return registry.missing_lines(_watch(spark, tables), _registry(spark, tables))
+
+
+def poll_code_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Polled codes checked against the current resolution."""
+    _start(spark)
+    return registry.poll_code_audit(landed_snapshots(spark, tables), _watch(spark, tables), _registry(spark, tables))
+
+
+def watchlist_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Status of every watched pair."""
+    _start(spark)
+    return registry.watchlist_status(landed_snapshots(spark, tables), _watch(spark, tables), _registry(spark, tables))
+
+
+# --- feed and collector health ----------------------------------------------
+
+
+def collector_run_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run: polls, vehicles, failures and health verdict."""
+    _start(spark)
+    return monitoring.collector_run_report(landed_snapshots(spark, tables))
+
+
+def feed_health_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed health per source and UTC hour."""
+    _start(spark)
+    return monitoring.feed_health_hourly(landed_snapshots(spark, tables))
+
+
+def poll_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per poll with its outcome."""
+    _start(spark)
+    return monitoring.poll_outcomes(landed_snapshots(spark, tables))
+
+
+def poll_errors_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Failed polls per line code and error type."""
+    _start(spark)
+    return monitoring.poll_errors_by_type(landed_snapshots(spark, tables))
+
+
+def line_availability(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each polled line returns vehicles, per local hour."""
+    _start(spark)
+    return monitoring.line_availability(landed_snapshots(spark, tables))
+
+
+def misfiled_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files filed under the wrong date, hour or name."""
+    _start(spark)
+    return monitoring.misfiled_snapshots(landed_snapshots(spark, tables))
+
+
+def unreadable_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files that cannot feed the later jobs."""
+    _start(spark)
+    return monitoring.unreadable_snapshots(landed_snapshots(spark, tables))
+
+
+def duplicate_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing files whose content repeats another file's."""
+    _start(spark)
+    return monitoring.duplicate_snapshots(read_table(spark, tables, "snapshots"))
+
+
+def collector_timing(spark: SparkSession, tables: str) -> DataFrame:
+    """Collector start delay and polling span per collector and date."""
+    _start(spark)
+    return monitoring.collector_timing(landed_snapshots(spark, tables))
+
+
+# --- source bucket and landing ------------------------------------------------
+
+
+def _objects(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "bucket_objects")
+
+
+def sync_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Sizes of the source listing, the landing listing and the pending set."""
+    _start(spark)
+    return landing.sync_summary(_objects(spark, tables), read_table(spark, tables, "snapshots"))
+
+
+def raw_volume_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Objects, bytes and collectors per date folder of the source bucket."""
+    _start(spark)
+    return landing.raw_volume_daily(_objects(spark, tables))
+
+
+def late_files(spark: SparkSession, tables: str, threshold_minutes: int = 60) -> DataFrame:
+    """Objects uploaded more than an hour after their run."""
+    _start(spark)
+    return landing.late_files(_objects(spark, tables), threshold_minutes)
+
+
+def collection_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Missed collection minutes per collector."""
+    _start(spark)
+    return landing.collection_gaps(_objects(spark, tables), landed_snapshots(spark, tables))
+
+
+# --- readings and fleet --------------------------------------------------------
+
+
+def reading_age_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Age of readings when fetched, per line and direction."""
+    _start(spark)
+    return fleet.reading_age_stats(cleaning.flatten_positions(landed_snapshots(spark, tables)))
+
+
+def repeated_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the feed repeats readings, per line and direction."""
+    _start(spark)
+    return fleet.repeated_readings(cleaning.flatten_positions(landed_snapshots(spark, tables)))
+
+
+def distinct_vehicles_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct vehicles per line, direction and local date."""
+    _start(spark)
+    return fleet.distinct_vehicles_approx(_silver(spark, tables))
+
+
+def hourly_active_vehicles(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct vehicles per line, direction and local hour."""
+    _start(spark)
+    return fleet.hourly_active_vehicles(_silver(spark, tables))
+
+
+def fleet_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per vehicle and local date: first and last sighting, readings, lines."""
+    _start(spark)
+    return fleet.fleet_activity(_silver(spark, tables))
+
+
+def accessible_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of readings from accessible vehicles."""
+    _start(spark)
+    return fleet.accessible_share(_silver(spark, tables))
+
+
+def positions_per_minute(spark: SparkSession, tables: str) -> DataFrame:
+    """One position per track and minute."""
+    _start(spark)
+    return fleet.positions_per_minute(_silver(spark, tables))
+
+
+def gps_jump_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver rows without isolated GPS jumps."""
+    _start(spark)
+    return fleet.gps_jump_filter(_silver(spark, tables))
+
+
+def zone_dwell_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Time spent per zone visit, by zone and local hour of entry."""
+    _start(spark)
+    return stats.zone_dwell_stats(_zone_visits(spark, tables))
