@@ -13,7 +13,7 @@ def _col(c) -> Column:
 
 
 # Text before and after the last hyphen of a public line name.
-_LAST_HYPHEN = r"^(.*)-([^-]*)$"
+_LAST_HYPHEN = r"(?s)^(.*)-([^-]*)$"
 
 
 def split_line_name(name) -> tuple[Column, Column]:
