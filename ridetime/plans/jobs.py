@@ -12,11 +12,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ridetime.operators import cleaning, fleet, landing, monitoring, registry, stats, trips, visits, zones
-from ridetime.plans import layers
-from ridetime.session import use_utc
+from ridetime.plans import incremental, layers, refresh
+from ridetime.plans import landing as landing_plan
+from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
+from ridetime.session import state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, qualified
-from ridetime.sources.tables import landed_snapshots, read_table
+from ridetime.sources.files import stream_table_files
+from ridetime.sources.tables import landed_only, landed_snapshots, read_table
 
 DATABASE = "ridetime"
 
@@ -381,3 +386,101 @@ def zone_dwell_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Time spent per zone visit, by zone and local hour of entry."""
     _start(spark)
     return stats.zone_dwell_stats(_zone_visits(spark, tables))
+
+
+# --- writes and incremental maintenance ----------------------------------------
+
+
+def land_snapshots(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
+    """Write one gzipped JSON document per run under date and hour folders.
+
+    Without ``target_root`` the documents go to a folder of this job under
+    the shared checkpoint folder.
+    """
+    _start(spark)
+    root = target_root or state_folder(spark, "land_snapshots", tables) + "/bucket"
+    return landing_plan.land_snapshots(landed_snapshots(spark, tables), root)
+
+
+def sync_landing(
+    spark: SparkSession, tables: str, bucket_root: str | None = None, landing_root: str | None = None
+) -> DataFrame:
+    """Bucket objects not yet in landing; copied when both roots are given."""
+    _start(spark)
+    return landing_plan.sync_landing(
+        _objects(spark, tables), read_table(spark, tables, "snapshots"), bucket_root=bucket_root, landing_root=landing_root
+    )
+
+
+def merge_silver(spark: SparkSession, tables: str, cutoff=None, database: str = DATABASE) -> DataFrame:
+    """Silver from files landed before ``cutoff``, then the later files upserted.
+
+    The default cutoff is the latest modification time minus 24 hours; the
+    result equals a full rebuild whatever the cutoff.
+    """
+    _start(spark)
+    ensure_database(spark, database)
+    landed = landed_snapshots(spark, tables)
+    cutoff = cutoff or refresh.default_cutoff(landed)
+    table = qualified(database, "silver_positions")
+    if cutoff is None:
+        return layers.store_silver(landed, table)
+    before = F.col("modified_at") < F.lit(cutoff)
+    layers.store_silver(landed.where(before), table)
+    incremental.merge_readings(cleaning.valid_readings(landed.where(~before)), table)
+    return spark.table(table).select(*SILVER_COLUMNS)
+
+
+def refresh_trips_window(
+    spark: SparkSession, tables: str, window_start=None, window_end=None, database: str = DATABASE
+) -> DataFrame:
+    """Recompute the trips departing in [window_start, window_end) and replace
+    only those rows of the trips table; returns them.
+
+    The default window is the 24 hours ending at the latest run time.
+    """
+    _start(spark)
+    ensure_database(spark, database)
+    landed = landed_snapshots(spark, tables)
+    if window_start is None or window_end is None:
+        bounds = refresh.default_window(landed)
+        if bounds is None:
+            return spark.createDataFrame([], incremental.TRIPS_SCHEMA).select(*TRIP_COLUMNS)
+        window_start, window_end = bounds
+    table = qualified(database, "trips")
+    new = incremental._cut(
+        incremental.trips_in_window(cleaning.clean_positions(landed), _zones(spark, tables), window_start, window_end)
+    )
+    incremental.replace_trips_window(new, table, window_start, window_end)
+    return new.select(*TRIP_COLUMNS)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    tables: str,
+    database: str = DATABASE,
+    bucket_root: str | None = None,
+    landing_root: str | None = None,
+) -> DataFrame:
+    """Scheduled run: sync, bronze, silver, trips and statistics, each stored."""
+    _start(spark)
+    ensure_database(spark, database)
+    folder = state_folder(spark, "daily_refresh", tables)
+    tag = folder.rsplit("/", 1)[-1]
+    names = {
+        "bronze": qualified(database, f"bronze_{tag}"),
+        "silver": qualified(database, "silver_positions"),
+        "trips": qualified(database, "trips"),
+        "stats": qualified(database, "ride_time_stats"),
+    }
+    return refresh.daily_refresh(
+        spark,
+        landed_only(stream_table_files(spark, tables, "snapshots", LANDED_SNAPSHOT)),
+        _objects(spark, tables),
+        read_table(spark, tables, "snapshots"),
+        _zones(spark, tables),
+        names,
+        folder + "/bronze_checkpoint",
+        bucket_root=bucket_root,
+        landing_root=landing_root,
+    )

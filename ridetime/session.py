@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,28 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and staged data.
+    """Shared folder for stream checkpoints, staged data and lineage cuts.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Otherwise it
     falls back to a folder inside the session's warehouse, which is shared
-    storage wherever tables are, and registers it as the checkpoint folder.
+    storage wherever tables are. The folder is also registered for
+    ``DataFrame.checkpoint``.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = posixpath.join(warehouse.rstrip("/"), "_ridetime_checkpoints")
+    sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root.rstrip("/")
+
+
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of one job's progress and outputs for one input.
+
+    Keyed by the input's path, so reruns over the same input resume, and
+    different inputs never share progress.
+    """
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return posixpath.join(checkpoint_root(spark), job, digest)

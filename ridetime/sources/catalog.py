@@ -1,7 +1,15 @@
-"""Named tables in the session catalog, stored as Parquet in its warehouse."""
+"""Named Parquet tables in the session catalog.
+
+Each table lives at a fixed location inside its database's folder. A table
+whose files outlive the catalog entry (an in-memory catalog is rebuilt with
+every session) is registered again over its existing files rather than
+failing, so incremental state (bronze, stream-maintained layers) survives
+across sessions together with its checkpoint.
+"""
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +31,26 @@ def qualified(database: str, table: str) -> str:
     return _check(f"{database}.{table}")
 
 
-def replace_table(df: DataFrame, name: str, comment: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild table ``name`` in full from ``df`` and set its comment.
+def table_location(spark: SparkSession, name: str) -> str:
+    database, table = _check(name).split(".") if "." in name else (spark.catalog.currentDatabase(), name)
+    root = spark.catalog.getDatabase(database).locationUri
+    return posixpath.join(root.rstrip("/"), table)
 
-    The data is written first and the comment set afterwards; the table is
-    returned as a fresh scan.
-    """
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(_check(name))
+
+
+def replace_table(df: DataFrame, name: str, comment: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Rebuild table ``name`` in full from ``df`` and set its comment."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(_check(name))
@@ -48,5 +68,37 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(_check(name))
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(_check(name))
+def create_if_absent(spark: SparkSession, name: str, schema, partition_by: list[str], comment: str) -> None:
+    """Make sure table ``name`` exists: register it over files left at its
+    location, or create it empty."""
+    if table_exists(spark, name):
+        return
+    location = table_location(spark, name)
+    if path_exists(spark, location):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING parquet"
+            + (f" PARTITIONED BY ({parts})" if partition_by else "")
+            + f" LOCATION '{location}'"
+        )
+        if partition_by:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    else:
+        writer = spark.createDataFrame([], schema).write.format("parquet").option("path", location)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(_check(name))
+    set_comment(spark, name, comment)
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace exactly the partitions of ``name`` that ``df`` holds rows for.
+
+    Columns are matched by position, partition columns last, as the table
+    declares them. Untouched partitions stay as they are, and a failed write
+    leaves the old partitions in place.
+    """
+    spark = df.sparkSession
+    cols = spark.table(_check(name)).columns
+    df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
