@@ -19,7 +19,7 @@ from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import state_folder, use_utc
-from ridetime.sources.catalog import ensure_database, qualified
+from ridetime.sources.catalog import ensure_database, fresh_table, qualified
 from ridetime.sources.files import stream_table_files
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table
 
@@ -428,7 +428,7 @@ def merge_silver(spark: SparkSession, tables: str, cutoff=None, database: str =
     before = F.col("modified_at") < F.lit(cutoff)
     layers.store_silver(landed.where(before), table)
     incremental.merge_readings(cleaning.valid_readings(landed.where(~before)), table)
-    return spark.table(table).select(*SILVER_COLUMNS)
+    return fresh_table(spark, table).select(*SILVER_COLUMNS)
 
 
 def refresh_trips_window(

@@ -102,3 +102,13 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     cols = spark.table(_check(name)).columns
     df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+
+
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read ``name`` after dropping any cached file listing of it.
+
+    A stream's micro-batches write through their own session, so the caller's
+    session must refresh before it reads what they stored.
+    """
+    spark.catalog.refreshTable(_check(name))
+    return spark.table(name)
