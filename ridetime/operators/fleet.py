@@ -12,11 +12,16 @@ from ridetime.operators.percentiles import observed_percentiles
 
 
 def reading_age_stats(flat: DataFrame) -> DataFrame:
-    """How old readings are when fetched, per line and direction."""
+    """How old readings are when fetched, per line and direction.
+
+    Ages have microsecond resolution and a trunk line polled by every
+    collector can hold a large share of all readings, so the percentiles use
+    the sketch-bracketed ``band`` plan: no task holds a whole line.
+    """
     r = flat.where(F.col("error").isNull() & F.col("position_at").isNotNull() & F.col("run_at").isNotNull())
     r = r.select("line", "direction", ((F.unix_micros("run_at") - F.unix_micros("position_at")) / 1e6).alias("age_s"))
     keys = ["line", "direction"]
-    pct = observed_percentiles(r, keys, "age_s", {"p50_age_s": 0.5, "p90_age_s": 0.9})
+    pct = observed_percentiles(r, keys, "age_s", {"p50_age_s": 0.5, "p90_age_s": 0.9}, method="band")
     agg = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("age_s") > 300, 1)).alias("_stale"),

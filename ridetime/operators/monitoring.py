@@ -196,7 +196,7 @@ def collector_timing(snapshots: DataFrame) -> DataFrame:
     )
     keys = ["collector", "run_date"]
     pct = observed_percentiles(
-        runs, keys, "poll_span_s", {"p50_poll_span_s": 0.5, "p90_poll_span_s": 0.9}
+        runs, keys, "poll_span_s", {"p50_poll_span_s": 0.5, "p90_poll_span_s": 0.9}, method="band"
     )
     agg = runs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("runs"), F.max("start_delay_s").alias("max_start_delay_s")

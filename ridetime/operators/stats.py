@@ -115,7 +115,9 @@ def zone_dwell_stats(visits: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         (F.col("entered_at") == F.col("left_at")).alias("_single"),
     )
     keys = ["zone", "hour_local"]
-    pct = observed_percentiles(v, keys, "dwell_minutes", {"p50_dwell_minutes": 0.5, "p90_dwell_minutes": 0.9})
+    pct = observed_percentiles(
+        v, keys, "dwell_minutes", {"p50_dwell_minutes": 0.5, "p90_dwell_minutes": 0.9}, method="band"
+    )
     agg = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("_single"), 1)).alias("single_sightings")
     )

@@ -34,12 +34,25 @@ def nearest_rank(values, p):
 )
 def test_observed_percentiles_match_nearest_rank(spark, rows):
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in observed_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, "n").collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
     want = {g: (len(vs), nearest_rank(vs, 0.5), nearest_rank(vs, 0.9)) for g, vs in groups.items()}
-    assert got == want
+    for method, accuracy in (("histogram", 10_000), ("band", 10_000), ("band", 20)):
+        out = observed_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, "n", method=method, accuracy=accuracy)
+        got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in out.collect()}
+        assert got == want, method
+
+
+def test_band_percentiles_on_a_hot_group(spark):
+    rnd = random.Random(11)
+    rows = [("hot", rnd.uniform(-100, 5000)) for _ in range(20000)] + [("cold", float(i)) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = observed_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "n", method="band", accuracy=50)
+    got = {r["g"]: (r["n"], r["p50"], r["p90"], r["p99"]) for r in out.collect()}
+    for g in ("hot", "cold"):
+        vs = [v for k, v in rows if k == g]
+        assert got[g] == (len(vs), nearest_rank(vs, 0.5), nearest_rank(vs, 0.9), nearest_rank(vs, 0.99))
 
 
 def test_approx_percentiles_within_rank_error(spark):
