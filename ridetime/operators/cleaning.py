@@ -158,25 +158,26 @@ def clean_positions(
     return dedup_positions(valid_readings(snapshots, box, max_age, max_ahead))
 
 
-def cleaning_funnel(snapshots: DataFrame, silver: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
+def cleaning_funnel(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """One row of reading counts after each rule, from raw readings to silver.
 
-    The four raw counts come from one pass over the flattened readings (one
-    aggregate, no shuffle of rows); the silver count is a second one-row
-    aggregate, joined as a scalar.
+    One pass: every flattened reading is ranked within its dedup key (valid
+    readings first, in silver's order), and a single global aggregate counts
+    each stage; the silver count is the valid readings ranked first.
     """
     flat = flatten_positions(snapshots)
     ok = ok_poll()
     box_ok = ok & in_box(box)
     fresh = box_ok & is_fresh()
-    counts = flat.agg(
+    w = Window.partitionBy(*DEDUP_KEY).orderBy(F.col("_valid").desc(), *dedup_order())
+    ranked = flat.withColumn("_valid", fresh).withColumn("_rn", F.row_number().over(w))
+    return ranked.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(ok, 1)).alias("ok_polls"),
         F.count(F.when(box_ok, 1)).alias("in_box"),
-        F.count(F.when(fresh, 1)).alias("fresh"),
+        F.count(F.when(F.col("_valid"), 1)).alias("fresh"),
+        F.count(F.when(F.col("_valid") & (F.col("_rn") == 1), 1)).alias("silver"),
     )
-    silver_count = silver.agg(F.count(F.lit(1)).alias("silver"))
-    return counts.crossJoin(silver_count)
 
 
 def rejected_positions(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:

@@ -63,8 +63,7 @@ def flatten_positions(spark: SparkSession, tables: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Reading counts after each cleaning rule."""
     _start(spark)
-    snaps = landed_snapshots(spark, tables)
-    return cleaning.cleaning_funnel(snaps, cleaning.clean_positions(snaps))
+    return cleaning.cleaning_funnel(landed_snapshots(spark, tables))
 
 
 def rejected_positions(spark: SparkSession, tables: str) -> DataFrame:

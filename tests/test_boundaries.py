@@ -47,8 +47,7 @@ def test_box_bounds_are_inclusive(spark, lat, lon, kept):
 
 def test_failed_poll_is_dropped_but_counted_raw(spark):
     snaps = snapshots_df(spark, [snapshot(RUN, [poll([vehicle()], error="TimeoutError: timed out")])])
-    silver = cleaning.clean_positions(snaps)
-    funnel = cleaning.cleaning_funnel(snaps, silver).collect()[0]
+    funnel = cleaning.cleaning_funnel(snaps).collect()[0]
     assert (funnel["raw"], funnel["ok_polls"], funnel["silver"]) == (1, 0, 0)
     reasons = [r["reason"] for r in cleaning.rejected_positions(snaps).collect()]
     assert reasons == ["failed_poll"]
