@@ -483,3 +483,49 @@ def daily_refresh(
         bucket_root=bucket_root,
         landing_root=landing_root,
     )
+
+
+def daily_refresh_from_landing(
+    spark: SparkSession,
+    landing_root: str,
+    zones_table: str,
+    bucket_root: str | None = None,
+    database: str = DATABASE,
+    prefix: str = "raw/positions",
+) -> DataFrame:
+    """Scheduled run over real folders: JSON snapshots under ``landing_root``
+    and, when given, the source bucket mirror under ``bucket_root`` (object
+    keys relative to it). ``zones_table`` is a Parquet path of the zones."""
+    from ridetime.sources.files import list_files, stream_snapshots
+
+    _start(spark)
+    ensure_database(spark, database)
+    folder = state_folder(spark, "daily_refresh_landing", landing_root)
+    tag = folder.rsplit("/", 1)[-1]
+    names = {
+        "bronze": qualified(database, f"bronze_{tag}"),
+        "silver": qualified(database, "silver_positions"),
+        "trips": qualified(database, "trips"),
+        "stats": qualified(database, "ride_time_stats"),
+    }
+    listing = list_files(spark, landing_root)
+    if bucket_root:
+        objects = list_files(spark, bucket_root).select(
+            F.col("file_path").alias("object_key"),
+            F.lit(None).cast("bigint").alias("size_bytes"),
+            F.lit(None).cast("timestamp").alias("last_modified"),
+        )
+    else:
+        objects = spark.createDataFrame([], "object_key string, size_bytes bigint, last_modified timestamp")
+    return refresh.daily_refresh(
+        spark,
+        stream_snapshots(spark, landing_root),
+        objects,
+        listing,
+        zones.load_zones(spark.read.parquet(zones_table)),
+        names,
+        folder + "/bronze_checkpoint",
+        prefix=prefix,
+        bucket_root=bucket_root,
+        landing_root=landing_root,
+    )
