@@ -9,6 +9,7 @@ from ridetime.config import LOCAL_TZ, TRACK
 from ridetime.functions import haversine_m, local_time
 from ridetime.operators.joins import join_on_keys
 from ridetime.operators.percentiles import observed_percentiles
+from ridetime.operators.sequences import with_next, with_previous
 
 
 def reading_age_stats(flat: DataFrame) -> DataFrame:
@@ -129,22 +130,16 @@ def gps_jump_filter(silver: DataFrame, max_speed_kmh: float = 120.0) -> DataFram
     vehicle would have leapt away and straight back. Readings with one
     neighbour are kept: one fast leg alone cannot tell which end is wrong.
     """
-    w = Window.partitionBy(*TRACK).orderBy("position_at")
     limit_ms = max_speed_kmh / 3.6
 
     def speed(lat2, lon2, t2):
         dt = (F.unix_micros("position_at") - F.unix_micros(t2)).cast("double") / 1e6
         return haversine_m("lat", "lon", lat2, lon2) / F.abs(dt)
 
-    s = silver.select(
-        "*",
-        F.lag("lat").over(w).alias("_plat"),
-        F.lag("lon").over(w).alias("_plon"),
-        F.lag("position_at").over(w).alias("_pat"),
-        F.lead("lat").over(w).alias("_nlat"),
-        F.lead("lon").over(w).alias("_nlon"),
-        F.lead("position_at").over(w).alias("_nat"),
+    s = with_previous(
+        silver, list(TRACK), "position_at", {"lat": "_plat", "lon": "_plon", "position_at": "_pat"}
     )
+    s = with_next(s, list(TRACK), "position_at", {"lat": "_nlat", "lon": "_nlon", "position_at": "_nat"})
     jump = F.coalesce(
         (speed(F.col("_plat"), F.col("_plon"), F.col("_pat")) > limit_ms)
         & (speed(F.col("_nlat"), F.col("_nlon"), F.col("_nat")) > limit_ms),

@@ -10,11 +10,12 @@ starts a new visit, the visit gap never changes which trips exist: one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import LOCAL_TZ, MAX_RIDE_SECONDS, MIN_RIDE_SECONDS, TRACK
 from ridetime.functions import gap_seconds, local_time, ride_minutes
+from ridetime.operators.sequences import with_next
 from ridetime.operators.zones import keep_in_zone, tag_zones
 from ridetime.schemas import TRIP_COLUMNS
 
@@ -27,16 +28,16 @@ def zone_changes(in_zone: DataFrame) -> DataFrame:
     """Pairs of consecutive in-zone sightings of a track whose zones differ.
 
     Columns: track, zone, next_zone, departed_at, arrived_at, gap_seconds.
-    The window is partitioned by the track, so the plan holds one exchange.
+    The next sighting is found per track and day, with day boundaries
+    stitched from one row per track-day, so no task holds a whole track.
     """
-    w = Window.partitionBy(*TRACK).orderBy("position_at")
-    paired = in_zone.select(
-        *TRACK,
-        "zone",
-        F.col("position_at").alias("departed_at"),
-        F.lead("zone").over(w).alias("next_zone"),
-        F.lead("position_at").over(w).alias("arrived_at"),
+    nxt = with_next(
+        in_zone.select(*TRACK, "zone", "position_at"),
+        list(TRACK),
+        "position_at",
+        {"zone": "next_zone", "position_at": "arrived_at"},
     )
+    paired = nxt.select(*TRACK, "zone", F.col("position_at").alias("departed_at"), "next_zone", "arrived_at")
     return paired.where(F.col("next_zone").isNotNull() & (F.col("next_zone") != F.col("zone"))).withColumn(
         "gap_seconds", gap_seconds("departed_at", "arrived_at")
     )

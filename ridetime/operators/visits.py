@@ -1,33 +1,29 @@
 """Zone visits: gaps and islands over each track's in-zone sightings.
 
 A visit starts on a track's first in-zone sighting, on a zone change, or
-after a gap strictly longer than ``gap`` minutes. lag, the running count of
-visit starts, the per-visit aggregate and lead all partition by the track,
-so Spark plans them over a single exchange.
+after a gap strictly longer than ``gap`` minutes. The previous sighting, the
+running count of visit starts and the next visit are computed per track and
+day and stitched across days (:mod:`ridetime.operators.sequences`), so no
+task holds a whole track's history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridetime.config import TRACK, VISIT_GAP_MINUTES
 from ridetime.functions import shift_minutes
-
-
-def _track_window():
-    return Window.partitionBy(*TRACK).orderBy("position_at")
+from ridetime.operators.sequences import running_sum, with_next, with_previous
 
 
 def previous_sighting(in_zone: DataFrame) -> DataFrame:
     """Each in-zone sighting with the zone and time of the track's previous one."""
-    w = _track_window()
-    return in_zone.select(
-        *TRACK,
+    return with_previous(
+        in_zone.select(*TRACK, "position_at", "zone"),
+        list(TRACK),
         "position_at",
-        "zone",
-        F.lag("zone").over(w).alias("prev_zone"),
-        F.lag("position_at").over(w).alias("prev_at"),
+        {"zone": "prev_zone", "position_at": "prev_at"},
     )
 
 
@@ -38,13 +34,14 @@ def number_visits(previous: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) ->
         | (F.col("prev_zone") != F.col("zone"))
         | (F.col("position_at") > shift_minutes("prev_at", gap_minutes))
     )
-    w = _track_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return previous.select(
-        *TRACK,
+    numbered = running_sum(
+        previous.select(*TRACK, "position_at", "zone", "prev_zone", "prev_at"),
+        list(TRACK),
         "position_at",
-        "zone",
-        F.sum(F.when(starts, 1).otherwise(0)).over(w).cast("bigint").alias("visit_id"),
+        F.when(starts, 1).otherwise(0).cast("bigint"),
+        "visit_id",
     )
+    return numbered.select(*TRACK, "position_at", "zone", "visit_id")
 
 
 def zone_visits(numbered: DataFrame) -> DataFrame:
@@ -57,13 +54,9 @@ def zone_visits(numbered: DataFrame) -> DataFrame:
 
 def pair_visits(visits: DataFrame) -> DataFrame:
     """Each visit with the zone and entry time of the track's next visit."""
-    w = Window.partitionBy(*TRACK).orderBy("entered_at")
-    return visits.select(
-        *TRACK,
-        "visit_id",
-        "zone",
+    return with_next(
+        visits.select(*TRACK, "visit_id", "zone", "entered_at", "left_at"),
+        list(TRACK),
         "entered_at",
-        "left_at",
-        F.lead("zone").over(w).alias("next_zone"),
-        F.lead("entered_at").over(w).alias("next_entered_at"),
+        {"zone": "next_zone", "entered_at": "next_entered_at"},
     )

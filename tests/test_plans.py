@@ -27,9 +27,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "modified_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_trips_from_stored_silver_take_one_exchange(spark, sf001, scratch):
+def test_trips_shuffle_by_track_and_day(spark, sf001, scratch):
+    """Readings are exchanged once, by (track, day); the two other exchanges
+    carry one edge row per track-day. No exchange is by the bare track."""
     path = scratch + "/plan_silver"
     cleaning.clean_positions(landed_snapshots(spark, sf001)).write.mode("overwrite").parquet(path)
     t = trips.detect_trips(spark.read.parquet(path), zones.load_zones(read_table(spark, sf001, "zones")))
-    text = t._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") == 1
+    exchanges = [ln for ln in plan(t).splitlines() if "Exchange hashpartitioning" in ln]
+    assert len(exchanges) == 3
+    assert all("_seq_key" in ln for ln in exchanges)
+    assert sum("_seq_day" in ln for ln in exchanges) == 2
