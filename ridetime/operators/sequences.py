@@ -55,10 +55,14 @@ def _neighbour(df: DataFrame, keys, order, cols, forward: bool) -> DataFrame:
         *[step(c).over(w).alias(f"_in_{c}") for c in sources],
         other_step(order).over(w).isNull().alias("_is_edge"),
     )
-    edge = inner.where("_is_edge").select(_KEY, _DAY, F.struct(*sources).alias("_edge"))
+    # The edge rows keep every input column, so both branches read the same
+    # exchange of the input and Spark reuses it instead of recomputing.
+    edge = inner.where("_is_edge").select(
+        _KEY, _DAY, F.struct(*sources).alias("_edge"), F.struct(*base_cols).alias("_row")
+    )
     days = Window.partitionBy(_KEY).orderBy(_DAY)
-    across = edge.select(_KEY, _DAY, step("_edge").over(days).alias("_other"))
-    joined = inner.join(across, [_KEY, _DAY], "left")
+    across = edge.select(_KEY, _DAY, step("_edge").over(days).alias("_other"), F.col("_row").isNotNull().alias("_k"))
+    joined = inner.join(across.where("_k"), [_KEY, _DAY], "left")
     at_edge = F.col(f"_in_{order}").isNull()
     outs = [
         F.when(at_edge, F.col("_other").getField(c)).otherwise(F.col(f"_in_{c}")).alias(name)
@@ -78,8 +82,15 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: Column, name:
         "*", F.sum("_seq_v").over(running).alias("_seq_in"), F.lead(order).over(w).isNull().alias("_is_last")
     )
     # A day's last running value is its total.
-    totals = inner.where("_is_last").select(_KEY, _DAY, F.col("_seq_in").alias("_seq_t"))
+    totals = inner.where("_is_last").select(
+        _KEY, _DAY, F.col("_seq_in").alias("_seq_t"), F.struct(*base_cols).alias("_row")
+    )
     days = Window.partitionBy(_KEY).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_KEY, _DAY, F.coalesce(F.sum("_seq_t").over(days), F.lit(0)).alias("_seq_off"))
-    joined = inner.join(offsets, [_KEY, _DAY], "left")
+    offsets = totals.select(
+        _KEY,
+        _DAY,
+        F.coalesce(F.sum("_seq_t").over(days), F.lit(0)).alias("_seq_off"),
+        F.col("_row").isNotNull().alias("_k"),
+    )
+    joined = inner.join(offsets.where("_k"), [_KEY, _DAY], "left")
     return joined.select(*base_cols, (F.col("_seq_in") + F.col("_seq_off")).alias(name))

@@ -18,7 +18,7 @@ from ridetime.operators import cleaning, fleet, landing, monitoring, registry, s
 from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
-from ridetime.session import state_folder, use_utc
+from ridetime.session import checkpoint_root, state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified
 from ridetime.sources.files import stream_table_files
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table
@@ -40,8 +40,20 @@ def _zones(spark: SparkSession, tables: str):
     return zones.load_zones(read_table(spark, tables, "zones"))
 
 
+def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """In-zone readings, materialised once in the shared checkpoint folder.
+
+    Visits and trips walk each track several times (previous and next
+    sightings, running counts); reading a stored copy keeps the silver
+    pipeline from being recomputed for every walk.
+    """
+    in_zone = zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables)))
+    checkpoint_root(spark)
+    return in_zone.checkpoint(eager=True)
+
+
 def _trips(spark: SparkSession, tables: str) -> DataFrame:
-    return trips.detect_trips(_silver(spark, tables), _zones(spark, tables))
+    return trips.trips_from_in_zone(_in_zone(spark, tables))
 
 
 # --- silver -----------------------------------------------------------------
@@ -87,10 +99,6 @@ def zone_distances(spark: SparkSession, tables: str) -> DataFrame:
     return zones.zone_distances(_silver(spark, tables), _zones(spark, tables))
 
 
-def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
-    return zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables)))
-
-
 def previous_sighting(spark: SparkSession, tables: str) -> DataFrame:
     """In-zone sightings with the track's previous in-zone sighting."""
     _start(spark)
@@ -123,7 +131,7 @@ def build_trips(spark: SparkSession, tables: str, database: str = DATABASE) -> D
     """Detect zone-to-zone rides and replace the trips table."""
     _start(spark)
     ensure_database(spark, database)
-    return layers.store_trips(_silver(spark, tables), _zones(spark, tables), qualified(database, "trips"))
+    return layers.store_trips(_trips(spark, tables), qualified(database, "trips"))
 
 
 def rejected_trip_pairs(spark: SparkSession, tables: str) -> DataFrame:
