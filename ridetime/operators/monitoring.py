@@ -28,9 +28,10 @@ from ridetime.operators.percentiles import observed_percentiles
 
 
 def run_summary(snapshots: DataFrame) -> DataFrame:
-    """Per file: parsed run time, polls, vehicles and failed polls."""
+    """Per file: feed address, parsed run time, polls, vehicles and failed polls."""
     return snapshots.select(
         "file_path",
+        "source",
         parse_instant("run_at").alias("run_at"),
         poll_count("lines").alias("lines"),
         vehicles_in_polls("lines").alias("vehicles"),
@@ -55,7 +56,7 @@ def feed_health_hourly(snapshots: DataFrame) -> DataFrame:
     """Per feed address and UTC hour of the run: runs, polls, failures,
     all-failed runs and vehicles. Per-file counts are summed with a partially
     aggregated ``groupBy``, so a busy feed does not overload one task."""
-    runs = _run_rows(snapshots)
+    runs = run_health(run_summary(snapshots))
     return (
         runs.where(F.col("run_at").isNotNull())
         .groupBy("source", F.date_trunc("hour", "run_at").alias("hour_start"))
@@ -69,19 +70,6 @@ def feed_health_hourly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _run_rows(snapshots: DataFrame) -> DataFrame:
-    return run_health(
-        snapshots.select(
-            "file_path",
-            "source",
-            parse_instant("run_at").alias("run_at"),
-            poll_count("lines").alias("lines"),
-            vehicles_in_polls("lines").alias("vehicles"),
-            failed_poll_count("lines").alias("failed"),
-        )
-    )
-
-
 def poll_outcomes(snapshots: DataFrame) -> DataFrame:
     """One row per poll: outcome ('failed', 'empty' or 'ok'), vehicles, error type."""
     polls = explode_polls(snapshots)

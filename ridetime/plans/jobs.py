@@ -20,7 +20,7 @@ from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import checkpoint_root, state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified
-from ridetime.sources.files import stream_table_files
+from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table
 
 DATABASE = "ridetime"
@@ -504,8 +504,6 @@ def daily_refresh_from_landing(
     """Scheduled run over real folders: JSON snapshots under ``landing_root``
     and, when given, the source bucket mirror under ``bucket_root`` (object
     keys relative to it). ``zones_table`` is a Parquet path of the zones."""
-    from ridetime.sources.files import list_files, stream_snapshots
-
     _start(spark)
     ensure_database(spark, database)
     folder = state_folder(spark, "daily_refresh_landing", landing_root)
