@@ -57,14 +57,18 @@ def match_registry(watchlist: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def resolve_watchlist(watchlist: DataFrame, registry: DataFrame) -> DataFrame:
-    """Line codes and signs of the watched (line, direction) pairs.
+def restrict_to_watchlist(codes: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Rows of ``codes`` whose (line, direction) is watched.
 
-    A semi-join keeps the matches whose pair is watched without multiplying
-    them by repeated watchlist rows; a null direction matches nothing.
+    A semi-join keeps each row at most once, however often the pair is
+    repeated in the watchlist; a null direction matches nothing.
     """
-    wanted = load_watchlist(watchlist)
-    return match_registry(watchlist, registry).join(wanted, ["line", "direction"], "left_semi")
+    return codes.join(load_watchlist(watchlist), ["line", "direction"], "left_semi")
+
+
+def resolve_watchlist(watchlist: DataFrame, registry: DataFrame) -> DataFrame:
+    """Line codes and signs of the watched (line, direction) pairs."""
+    return restrict_to_watchlist(match_registry(watchlist, registry), watchlist)
 
 
 def missing_lines(watchlist: DataFrame, registry: DataFrame) -> DataFrame:

@@ -151,3 +151,17 @@ def test_distance_is_bounded(spark):
     half = math.pi * 6371000
     assert all(0 <= g <= half + 1e-6 for g in got)
     assert got[2] == 0.0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from ridetime.plans import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            out.append((spark_rows(jobs.trip_summary(spark, sf001)), spark_rows(jobs.cleaning_funnel(spark, sf001))))
+        assert out[0] == out[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
