@@ -65,3 +65,24 @@ def test_daily_refresh_rerun_adds_no_bronze_rows(spark, sf001):
     assert fresh_table(spark, f"refresh_test.{bronze[0]}").count() == n
     assert first == second
     assert n == landed_snapshots(spark, sf001).count()
+
+
+def test_refresh_lock_is_exclusive_and_expires(spark, scratch):
+    import os
+    import time
+
+    from ridetime.plans.refresh import single_run
+
+    lock = os.path.join(scratch, "refresh.lock")
+    with single_run(spark, lock):
+        with pytest.raises(RuntimeError):
+            with single_run(spark, lock):
+                pass
+    assert not os.path.exists(lock)
+    # A marker left behind long ago is taken over.
+    open(lock, "w").close()
+    old = time.time() - 7 * 3600
+    os.utime(lock, (old, old))
+    with single_run(spark, lock):
+        assert os.path.exists(lock)
+    assert not os.path.exists(lock)
