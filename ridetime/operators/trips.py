@@ -96,3 +96,22 @@ def rejected_trip_pairs(
             "reason",
         )
     )
+
+
+def trip_funnel(
+    silver: DataFrame, zones, min_s: int = MIN_RIDE_SECONDS, max_s: int = MAX_RIDE_SECONDS
+) -> DataFrame:
+    """Per trip label: zone changes between consecutive in-zone readings, and
+    how many became rides or were rejected as too short or too long.
+
+    Shows how much the plausibility bounds remove, label by label; the
+    counts add up: zone_changes = trips + too_short + too_long.
+    """
+    changes = zone_changes(keep_in_zone(tag_zones(silver, zones)))
+    gap = F.col("gap_seconds")
+    return changes.groupBy(trip_label(F.col("zone"), F.col("next_zone")).alias("trip")).agg(
+        F.count(F.lit(1)).alias("zone_changes"),
+        F.count(F.when(gap.between(min_s, max_s), 1)).alias("trips"),
+        F.count(F.when(gap < min_s, 1)).alias("too_short"),
+        F.count(F.when(gap > max_s, 1)).alias("too_long"),
+    )

@@ -222,3 +222,15 @@ SELECT trip, line, direction, count(*) AS trips, count(DISTINCT vehicle) AS vehi
 FROM r GROUP BY trip, line, direction
 """
 )
+
+TRIP_FUNNEL_SQL = (
+    "WITH"
+    + PAIRS_CTE
+    + """
+SELECT zone || '_to_' || next_zone AS trip, count(*) AS zone_changes,
+       count(*) FILTER (WHERE gap_seconds BETWEEN 300 AND 7200) AS trips,
+       count(*) FILTER (WHERE gap_seconds < 300) AS too_short,
+       count(*) FILTER (WHERE gap_seconds > 7200) AS too_long
+FROM changes GROUP BY 1
+"""
+)

@@ -140,6 +140,12 @@ def rejected_trip_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return trips.rejected_trip_pairs(_silver(spark, tables), _zones(spark, tables))
 
 
+def trip_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Zone changes per trip label, and how many became rides or were rejected."""
+    _start(spark)
+    return trips.trip_funnel(_silver(spark, tables), _zones(spark, tables))
+
+
 # --- statistics -------------------------------------------------------------
 
 

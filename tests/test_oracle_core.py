@@ -30,6 +30,7 @@ CASES = [
     ("ride_time_histogram", trips_sql.RIDE_TIME_HISTOGRAM_SQL),
     ("slow_trips", trips_sql.SLOW_TRIPS_SQL),
     ("trips_by_line", trips_sql.TRIPS_BY_LINE_SQL),
+    ("trip_funnel", trips_sql.TRIP_FUNNEL_SQL),
 ]
 
 
