@@ -56,6 +56,15 @@ def observed_percentiles(
     if method != "histogram":
         raise ValueError(f"unknown method {method!r}")
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    return percentiles_from_counts(hist, keys, value, "_c", probs, count_name)
+
+
+def percentiles_from_counts(
+    hist: DataFrame, keys: list[str], value: str, count: str, probs: dict[str, float], count_name: str | None = None
+) -> DataFrame:
+    """Observed percentiles from a histogram: rows of (keys, value, count)
+    with one row per distinct value and a positive count."""
+    hist = hist.select(*keys, value, F.col(count).alias("_c"))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     h = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridetime.config import LOCAL_TZ
 from ridetime.functions import day_type, local_time
 from ridetime.operators.joins import join_on_keys
-from ridetime.operators.percentiles import observed_percentiles
+from ridetime.operators.percentiles import observed_percentiles, percentiles_from_counts
 
 P50_P90 = {"p50_minutes": 0.5, "p90_minutes": 0.9}
 BUCKET = ["trip", "day_type", "hour_local"]
@@ -29,6 +29,20 @@ def ride_time_stats(trips: DataFrame) -> DataFrame:
     )
 
 
+def ride_minutes_histogram(trips: DataFrame) -> DataFrame:
+    """Rides per (trip, day_type, hour_local, ride_minutes): a bounded summary
+    (minutes are rounded to 0.1 within the ride bounds) from which the exact
+    statistics follow, and which can be updated by adding and removing rides."""
+    return time_buckets(trips).groupBy(*BUCKET, "ride_minutes").agg(F.count(F.lit(1)).alias("rides"))
+
+
+def ride_time_stats_from_histogram(hist: DataFrame) -> DataFrame:
+    """:func:`ride_time_stats` from :func:`ride_minutes_histogram` rows."""
+    return percentiles_from_counts(hist, BUCKET, "ride_minutes", "rides", P50_P90, count_name="trips").select(
+        "trip", "day_type", "hour_local", "trips", "p50_minutes", "p90_minutes"
+    )
+
+
 def ride_time_stats_approx(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Like :func:`ride_time_stats`, from mergeable quantile sketches.
 
