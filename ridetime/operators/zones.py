@@ -35,14 +35,14 @@ def load_zones(zones: DataFrame) -> list[Zone]:
     The zones table is small by nature; its size is checked before it is
     brought to the driver.
     """
+    n = zones.count()
+    if n > MAX_ZONES:
+        raise ValueError(f"{n} zones, more than {MAX_ZONES}; zone tagging folds zones into one expression")
     rows = (
         zones.select("name", "lat", "lon", "radius_m", "priority")
         .orderBy(F.col("priority").asc_nulls_last(), F.col("name"))
-        .limit(MAX_ZONES + 1)
         .collect()
     )
-    if len(rows) > MAX_ZONES:
-        raise ValueError(f"more than {MAX_ZONES} zones; zone tagging folds zones into one expression")
     return [Zone(r["name"], float(r["lat"]), float(r["lon"]), float(r["radius_m"]), r["priority"]) for r in rows]
 
 

@@ -9,10 +9,13 @@ across sessions together with its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -112,3 +115,24 @@ def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """
     spark.catalog.refreshTable(_check(name))
     return spark.table(name)
+
+
+def empty_partition(spark: SparkSession, name: str, column: str, value) -> None:
+    """Overwrite one partition of ``name`` with no rows.
+
+    A static partition overwrite removes the partition's files, so the rows
+    cannot reappear when partitions are later recovered from the folder.
+    """
+    table = spark.table(_check(name))
+    data_cols = [f for f in table.schema.fields if f.name != column]
+    view = f"_empty_{uuid.uuid4().hex}"
+    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(view)
+    if isinstance(value, dt.date):
+        literal = f"DATE'{value.isoformat()}'"
+    else:
+        literal = "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    cols = ", ".join(f"`{f.name}`" for f in data_cols)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {literal}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

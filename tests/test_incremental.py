@@ -51,7 +51,7 @@ def test_window_refresh_withdraws_trips(spark, sf001):
     ensure_database(spark, "withdraw_test")
     stored = jobs.build_trips(spark, sf001, database="withdraw_test")
     lo, hi = stored.agg(F.min("departed_at"), F.max("departed_at")).collect()[0]
-    empty = stored.limit(0)
+    empty = stored.where(F.lit(False))
     incremental.replace_trips_window(empty, "withdraw_test.trips", lo, hi + dt.timedelta(seconds=1))
     assert fresh_table(spark, "withdraw_test.trips").count() == 0
 
@@ -73,16 +73,18 @@ def test_refresh_lock_is_exclusive_and_expires(spark, scratch):
 
     from ridetime.plans.refresh import single_run
 
-    lock = os.path.join(scratch, "refresh.lock")
-    with single_run(spark, lock):
+    locks = os.path.join(scratch, "refresh_locks")
+    with single_run(spark, locks):
         with pytest.raises(RuntimeError):
-            with single_run(spark, lock):
+            with single_run(spark, locks):
                 pass
-    assert not os.path.exists(lock)
-    # A marker left behind long ago is taken over.
-    open(lock, "w").close()
+        assert len([f for f in os.listdir(locks) if f.endswith(".lock") and not f.startswith(".")]) == 1
+    assert [f for f in os.listdir(locks) if f.endswith(".lock") and not f.startswith(".")] == []
+    # A marker left behind long ago by a killed run does not block, and stays.
+    left = os.path.join(locks, "1-killed.lock")
+    open(left, "w").close()
     old = time.time() - 7 * 3600
-    os.utime(lock, (old, old))
-    with single_run(spark, lock):
-        assert os.path.exists(lock)
-    assert not os.path.exists(lock)
+    os.utime(left, (old, old))
+    with single_run(spark, locks):
+        pass
+    assert os.path.exists(left)
