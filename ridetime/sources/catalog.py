@@ -85,7 +85,9 @@ def create_if_absent(spark: SparkSession, name: str, schema, partition_by: list[
             + (f" PARTITIONED BY ({parts})" if partition_by else "")
             + f" LOCATION '{location}'"
         )
-        if partition_by:
+        # A folder written by a stream's file sink is read through the sink's
+        # commit log, and Spark registers it without catalog partitions.
+        if partition_by and not path_exists(spark, posixpath.join(location, "_spark_metadata")):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     else:
         writer = spark.createDataFrame([], schema).write.format("parquet").option("path", location)
