@@ -478,7 +478,7 @@ def daily_refresh(
     """Scheduled run: sync, bronze, silver, trips and statistics, each stored."""
     _start(spark)
     ensure_database(spark, database)
-    folder = state_folder(spark, "daily_refresh", tables)
+    folder = state_folder(spark, "daily_refresh", tables, database)
     tag = folder.rsplit("/", 1)[-1]
     names = {
         "bronze": qualified(database, f"bronze_{tag}"),
@@ -512,7 +512,7 @@ def daily_refresh_from_landing(
     keys relative to it). ``zones_table`` is a Parquet path of the zones."""
     _start(spark)
     ensure_database(spark, database)
-    folder = state_folder(spark, "daily_refresh_landing", landing_root)
+    folder = state_folder(spark, "daily_refresh_landing", landing_root, database)
     tag = folder.rsplit("/", 1)[-1]
     names = {
         "bronze": qualified(database, f"bronze_{tag}"),

@@ -35,11 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def state_folder(spark: SparkSession, job: str, source: str) -> str:
+def state_folder(spark: SparkSession, job: str, source: str, database: str | None = None) -> str:
     """Stable folder of one job's progress and outputs for one input.
 
-    Keyed by the input's path, so reruns over the same input resume, and
-    different inputs never share progress.
+    Keyed by the input's path and, for jobs that keep tables, by the
+    location of their database: progress recorded in a checkpoint is only
+    valid together with the tables it was written to, so a new warehouse
+    (with empty tables) starts from the beginning while reruns against the
+    same tables resume.
     """
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    key = source
+    if database is not None:
+        key += "|" + spark.catalog.getDatabase(database).locationUri
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return posixpath.join(checkpoint_root(spark), job, digest)
