@@ -12,15 +12,28 @@ from ridetime.operators.percentiles import observed_percentiles
 from ridetime.operators.sequences import with_next, with_previous
 
 
+def reading_ages(flat: DataFrame) -> DataFrame:
+    """(line, direction, age_s) of successful readings with both times known:
+    run time minus GPS time in seconds, negative when the reading is ahead."""
+    r = flat.where(F.col("error").isNull() & F.col("position_at").isNotNull() & F.col("run_at").isNotNull())
+    return r.select(
+        "line", "direction", ((F.unix_micros("run_at") - F.unix_micros("position_at")) / 1e6).alias("age_s")
+    )
+
+
 def reading_age_stats(flat: DataFrame) -> DataFrame:
-    """How old readings are when fetched, per line and direction.
+    """How old readings are when fetched, per line and direction."""
+    return reading_age_summary(reading_ages(flat))
+
+
+def reading_age_summary(r: DataFrame) -> DataFrame:
+    """Counts, observed p50/p90 and stale and ahead shares from
+    :func:`reading_ages` rows.
 
     Ages have microsecond resolution and a trunk line polled by every
     collector can hold a large share of all readings, so the percentiles use
     the sketch-bracketed ``band`` plan: no task holds a whole line.
     """
-    r = flat.where(F.col("error").isNull() & F.col("position_at").isNotNull() & F.col("run_at").isNotNull())
-    r = r.select("line", "direction", ((F.unix_micros("run_at") - F.unix_micros("position_at")) / 1e6).alias("age_s"))
     keys = ["line", "direction"]
     pct = observed_percentiles(r, keys, "age_s", {"p50_age_s": 0.5, "p90_age_s": 0.9}, method="band")
     agg = r.groupBy(*keys).agg(

@@ -139,34 +139,43 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Files whose content (run_at, source, lines) repeats another file's.
+def content_digests(snapshots: DataFrame) -> DataFrame:
+    """(file_path, digest): SHA-256 of each file's content (run_at, source,
+    lines) as JSON with nulls written out; files with no content are left out.
 
-    Content is compared through a SHA-256 digest of its JSON form with nulls
-    written out, so only 32 bytes per file cross the shuffle. Group sizes and
-    originals come from a partially aggregated ``groupBy``; the per-file join
-    back is an equi-join on the digest, which AQE splits when one group of
-    copies is very large.
+    Only 32 bytes per file leave this step, so it is the one pass over the
+    (large) content that duplicate detection needs.
     """
-    content = F.to_json(
-        F.struct("run_at", "source", "lines"), {"ignoreNullFields": "false"}
-    )
+    content = F.to_json(F.struct("run_at", "source", "lines"), {"ignoreNullFields": "false"})
     blank = F.col("run_at").isNull() & F.col("source").isNull() & F.col("lines").isNull()
-    files = snapshots.where(~blank).select("file_path", F.sha2(content, 256).alias("digest"))
+    return snapshots.where(~blank).select("file_path", F.sha2(content, 256).alias("digest"))
+
+
+def duplicates_from_digests(digests: DataFrame) -> DataFrame:
+    """Files whose digest is shared by two or more files, with the group's
+    smallest path and size. Group sizes and originals come from a partially
+    aggregated ``groupBy``; the join back is an equi-join on the digest,
+    which AQE splits when one group of copies is very large."""
     groups = (
-        files.groupBy("digest")
+        digests.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("file_path").alias("original"))
         .where(F.col("copies") >= 2)
     )
-    return files.join(groups, "digest").select("file_path", "original", "copies")
+    return digests.join(groups, "digest").select("file_path", "original", "copies")
 
 
-def collector_timing(snapshots: DataFrame) -> DataFrame:
-    """Per collector and UTC run date: runs, worst start delay past the minute,
-    and observed p50/p90 of the polling span."""
+def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Files whose content (run_at, source, lines) repeats another file's."""
+    return duplicates_from_digests(content_digests(snapshots))
+
+
+def collector_runs(snapshots: DataFrame) -> DataFrame:
+    """Per run whose run time and at least one request time parse: collector,
+    UTC run date, seconds past the minute at start, and the polling span
+    (latest request minus run start), in seconds."""
     run_at = parse_instant("run_at")
     last_request = F.array_max(F.transform("lines", lambda p: parse_instant(p.getField("requested_at"))))
-    runs = (
+    return (
         snapshots.select(
             collector_of("file_path").alias("collector"),
             run_at.alias("run_at"),
@@ -182,6 +191,11 @@ def collector_timing(snapshots: DataFrame) -> DataFrame:
             ((F.unix_micros("last_request") - F.unix_micros("run_at")) / 1e6).alias("poll_span_s"),
         )
     )
+
+
+def collector_timing_summary(runs: DataFrame) -> DataFrame:
+    """Per collector and run date: runs, worst start delay and observed
+    p50/p90 of the polling span, from :func:`collector_runs` rows."""
     keys = ["collector", "run_date"]
     pct = observed_percentiles(
         runs, keys, "poll_span_s", {"p50_poll_span_s": 0.5, "p90_poll_span_s": 0.9}, method="band"
@@ -192,3 +206,9 @@ def collector_timing(snapshots: DataFrame) -> DataFrame:
     return join_on_keys(agg, pct, keys).select(
         "collector", "run_date", "runs", "max_start_delay_s", "p50_poll_span_s", "p90_poll_span_s"
     )
+
+
+def collector_timing(snapshots: DataFrame) -> DataFrame:
+    """Per collector and UTC run date: runs, worst start delay past the minute,
+    and observed p50/p90 of the polling span."""
+    return collector_timing_summary(collector_runs(snapshots))

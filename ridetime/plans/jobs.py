@@ -47,9 +47,13 @@ def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
     sightings, running counts); reading a stored copy keeps the silver
     pipeline from being recomputed for every walk.
     """
-    in_zone = zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables)))
-    checkpoint_root(spark)
-    return in_zone.checkpoint(eager=True)
+    return _materialise(zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables))))
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -304,13 +308,17 @@ def unreadable_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Landing files whose content repeats another file's."""
     _start(spark)
-    return monitoring.duplicate_snapshots(read_table(spark, tables, "snapshots"))
+    digests = monitoring.content_digests(read_table(spark, tables, "snapshots"))
+    # The digests feed both the grouping and the join back; materialising
+    # them keeps the content from being read and hashed twice.
+    return monitoring.duplicates_from_digests(_materialise(digests))
 
 
 def collector_timing(spark: SparkSession, tables: str) -> DataFrame:
     """Collector start delay and polling span per collector and date."""
     _start(spark)
-    return monitoring.collector_timing(landed_snapshots(spark, tables))
+    runs = monitoring.collector_runs(landed_snapshots(spark, tables))
+    return monitoring.collector_timing_summary(_materialise(runs))
 
 
 # --- source bucket and landing ------------------------------------------------
@@ -350,7 +358,9 @@ def collection_gaps(spark: SparkSession, tables: str) -> DataFrame:
 def reading_age_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Age of readings when fetched, per line and direction."""
     _start(spark)
-    return fleet.reading_age_stats(cleaning.flatten_positions(landed_snapshots(spark, tables)))
+    ages = fleet.reading_ages(cleaning.flatten_positions(landed_snapshots(spark, tables)))
+    # Three passes (counts, sketches, band) read the narrow ages, not the raw polls.
+    return fleet.reading_age_summary(_materialise(ages))
 
 
 def repeated_readings(spark: SparkSession, tables: str) -> DataFrame:
