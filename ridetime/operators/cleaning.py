@@ -90,6 +90,16 @@ def flatten_positions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _spread(valid: Column) -> Column:
+    """Extra window key: 0 for valid readings, which are ranked within their
+    dedup key, and a content hash for invalid ones, which need no rank. Invalid
+    readings share keys freely (every unparseable GPS time of a vehicle has a
+    null ``position_at``), so without it one key could gather them all."""
+    return F.when(valid, F.lit(0).cast("long")).otherwise(
+        F.xxhash64("source_file", "line", "direction", "vehicle", "ta", "lat", "lon", "error", "run_at")
+    )
+
+
 def ok_poll(error: Column | None = None) -> Column:
     return (error if error is not None else F.col("error")).isNull()
 
@@ -161,16 +171,17 @@ def clean_positions(
 def cleaning_funnel(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """One row of reading counts after each rule, from raw readings to silver.
 
-    One pass: every flattened reading is ranked within its dedup key (valid
-    readings first, in silver's order), and a single global aggregate counts
-    each stage; the silver count is the valid readings ranked first.
+    One pass: valid readings are ranked within their dedup key in silver's
+    order, and a single global aggregate counts each stage; the silver count
+    is the valid readings ranked first.
     """
     flat = flatten_positions(snapshots)
     ok = ok_poll()
     box_ok = ok & in_box(box)
     fresh = box_ok & is_fresh()
-    w = Window.partitionBy(*DEDUP_KEY).orderBy(F.col("_valid").desc(), *dedup_order())
-    ranked = flat.withColumn("_valid", fresh).withColumn("_rn", F.row_number().over(w))
+    flagged = flat.withColumn("_valid", fresh)
+    w = Window.partitionBy(*DEDUP_KEY, _spread(F.col("_valid"))).orderBy(*dedup_order())
+    ranked = flagged.withColumn("_rn", F.row_number().over(w))
     return ranked.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(ok, 1)).alias("ok_polls"),
@@ -184,9 +195,7 @@ def rejected_positions(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFram
     """Every raw reading that did not become a silver row, with the first rule it broke.
 
     Reasons in order: failed_poll, outside_box, bad_time, stale, ahead and
-    duplicate (valid, but another reading of its key was kept). The dedup rank
-    is computed only over valid readings, with silver's exact order, so the
-    kept rows are precisely silver's.
+    duplicate (valid, but another reading of its key was kept).
     """
     flat = flatten_positions(snapshots)
     age_ok = F.col("position_at") >= shift_minutes("run_at", -MAX_AGE_MINUTES)
@@ -198,15 +207,12 @@ def rejected_positions(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFram
         .when(~age_ok, "stale")
         .when(~ahead_ok, "ahead")
     )
+    # One pass: rank the valid readings of each key in silver's order, so the
+    # kept rows are precisely silver's and the others are its duplicates.
     tagged = flat.withColumn("reason", reason)
-    cols = ["source_file", "line", "direction", "vehicle", "ta", "run_at", "reason"]
-    invalid = tagged.where(F.col("reason").isNotNull()).select(*cols)
-    w = Window.partitionBy(*DEDUP_KEY).orderBy(*dedup_order())
-    duplicates = (
-        tagged.where(F.col("reason").isNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") > 1)
-        .withColumn("reason", F.lit("duplicate"))
-        .select(*cols)
-    )
-    return invalid.unionByName(duplicates)
+    w = Window.partitionBy(*DEDUP_KEY, _spread(F.col("reason").isNull())).orderBy(*dedup_order())
+    ranked = tagged.withColumn("_rn", F.row_number().over(w))
+    final = F.coalesce(F.col("reason"), F.when(F.col("_rn") > 1, F.lit("duplicate")))
+    return ranked.select(
+        "source_file", "line", "direction", "vehicle", "ta", "run_at", final.alias("reason")
+    ).where(F.col("reason").isNotNull())
