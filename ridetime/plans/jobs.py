@@ -11,14 +11,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from ridetime.operators import cleaning, fleet, landing, monitoring, registry, stats, trips, visits, zones
 from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
-from ridetime.session import checkpoint_root, state_folder, use_utc
+from ridetime.session import state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified
 from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table
@@ -47,13 +46,7 @@ def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
     sightings, running counts); reading a stored copy keeps the silver
     pipeline from being recomputed for every walk.
     """
-    return _materialise(zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables))))
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return incremental.materialise(zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables))))
 
 
 def _trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -311,14 +304,14 @@ def duplicate_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     digests = monitoring.content_digests(read_table(spark, tables, "snapshots"))
     # The digests feed both the grouping and the join back; materialising
     # them keeps the content from being read and hashed twice.
-    return monitoring.duplicates_from_digests(_materialise(digests))
+    return monitoring.duplicates_from_digests(incremental.materialise(digests))
 
 
 def collector_timing(spark: SparkSession, tables: str) -> DataFrame:
     """Collector start delay and polling span per collector and date."""
     _start(spark)
     runs = monitoring.collector_runs(landed_snapshots(spark, tables))
-    return monitoring.collector_timing_summary(_materialise(runs))
+    return monitoring.collector_timing_summary(incremental.materialise(runs))
 
 
 # --- source bucket and landing ------------------------------------------------
@@ -360,7 +353,7 @@ def reading_age_stats(spark: SparkSession, tables: str) -> DataFrame:
     _start(spark)
     ages = fleet.reading_ages(cleaning.flatten_positions(landed_snapshots(spark, tables)))
     # Three passes (counts, sketches, band) read the narrow ages, not the raw polls.
-    return fleet.reading_age_summary(_materialise(ages))
+    return fleet.reading_age_summary(incremental.materialise(ages))
 
 
 def repeated_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -471,7 +464,7 @@ def refresh_trips_window(
             return spark.createDataFrame([], incremental.TRIPS_SCHEMA).select(*TRIP_COLUMNS)
         window_start, window_end = bounds
     table = qualified(database, "trips")
-    new = incremental._cut(
+    new = incremental.materialise(
         incremental.trips_in_window(cleaning.clean_positions(landed), _zones(spark, tables), window_start, window_end)
     )
     incremental.replace_trips_window(new, table, window_start, window_end)
