@@ -165,3 +165,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert out[0] == out[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_p50_never_exceeds_p90(spark, sf01):
+    from ridetime.plans import jobs
+
+    pairs = {
+        "build_ride_stats": ("p50_minutes", "p90_minutes"),
+        "ride_time_stats_approx": ("p50_minutes", "p90_minutes"),
+        "daily_ride_trend": ("p50_minutes", "p90_minutes"),
+        "trips_by_line": ("p50_minutes", "p90_minutes"),
+        "reading_age_stats": ("p50_age_s", "p90_age_s"),
+        "zone_dwell_stats": ("p50_dwell_minutes", "p90_dwell_minutes"),
+        "collector_timing": ("p50_poll_span_s", "p90_poll_span_s"),
+    }
+    for name, (lo, hi) in pairs.items():
+        df = getattr(jobs, name)(spark, sf01)
+        assert df.count() > 0, name
+        assert df.where(F.col(lo) > F.col(hi)).count() == 0, name
