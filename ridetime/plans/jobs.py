@@ -477,17 +477,25 @@ def daily_refresh(
     database: str = DATABASE,
     bucket_root: str | None = None,
     landing_root: str | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Scheduled run: sync, bronze, silver, trips and statistics, each stored."""
+    """Scheduled run: sync, bronze, silver, trips and statistics, each stored.
+
+    By default silver, trips and statistics are rebuilt in full. With
+    ``incremental`` they are kept in their own tables and maintained from
+    the new bronze rows only, for histories too long to rebuild daily.
+    """
     _start(spark)
     ensure_database(spark, database)
     folder = state_folder(spark, "daily_refresh", tables, database)
     tag = folder.rsplit("/", 1)[-1]
+    suffix = f"_incremental_{tag}" if incremental else ""
     names = {
         "bronze": qualified(database, f"bronze_{tag}"),
-        "silver": qualified(database, "silver_positions"),
-        "trips": qualified(database, "trips"),
-        "stats": qualified(database, "ride_time_stats"),
+        "silver": qualified(database, f"silver_positions{suffix}"),
+        "trips": qualified(database, f"trips{suffix}"),
+        "histogram": qualified(database, f"ride_minutes{suffix or '_histogram'}"),
+        "stats": qualified(database, f"ride_time_stats{suffix}"),
     }
     return refresh.daily_refresh(
         spark,
@@ -499,6 +507,7 @@ def daily_refresh(
         folder + "/bronze_checkpoint",
         bucket_root=bucket_root,
         landing_root=landing_root,
+        incremental=incremental,
     )
 
 
