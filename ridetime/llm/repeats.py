@@ -28,7 +28,7 @@ from ridetime.sources.tables import read_table
 WINDOW = 200
 ANCHOR = 64
 #: Bytes handled at once; window positions must fit into the low bits beside a hash.
-SEGMENT = 1 << 18
+SEGMENT = 1 << 17
 POSITION_BITS = np.uint64(20)
 #: Distinct strings of one anchor compared at once, and bytes put in one suffix order.
 GROUP_BLOCK = 4000

@@ -1,6 +1,6 @@
 """Vectorised hashing over the UTF-8 bytes of whole text columns.
 
-Texts are handled in blocks of a few megabytes, so memory does not follow the
+Texts are handled in small blocks that fit into a processor's cache, so memory does not follow the
 number of rows in an Arrow batch. All hashes are 64 bits wide and depend on
 content only.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 17
 BASE = 0xD1342543DE82EF95
 MODULUS = 1 << 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
