@@ -3,8 +3,9 @@
 Every text is the average of the embeddings of its 2- to 4-byte subwords,
 hashed into buckets, followed by a linear softmax (trained together by
 stochastic gradient descent). A temperature fitted on texts outside the
-gradient steps calibrates the probabilities, and a text is rejected when its
-best language is less likely than not.
+gradient steps calibrates the probabilities, and a text is rejected when even
+its best language is unlikely. Subwords that no training text had say nothing,
+so texts in other languages end up there.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ DIMENSIONS = 16
 #: Labelled documents of each language that a model learns from.
 TRAINING_DOCUMENTS = 1500
 #: Least calibrated probability of an accepted language.
-MIN_CONFIDENCE = 0.5
+MIN_CONFIDENCE = 0.4
 UNDETERMINED = "und"
 
 _letters = np.arange(256)

@@ -190,7 +190,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case. Returns per row: doc_id, row (its content key), n_shingles,
     component_id (smallest doc_id of all rows it is connected to by links, its
-    own included) and kept (doc_id = component_id).
+    own included), kept (doc_id = component_id) and component (a number shared
+    by exactly the rows that are connected; row for those without shingles).
 
     Null texts, and texts without words, have no shingles and link with
     nothing. Rows with equal sets are linked. A null doc_id is ignored in the
@@ -223,16 +224,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     labelled = stored(labelled)
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = stored(labelled.join(least, "component").select("shingle_set", "component_id"))
+    named = stored(labelled.join(least, "component").select("shingle_set", "component", "component_id"))
     return rows.join(named, "shingle_set", "left").select(
         "doc_id",
         "row",
         "n_shingles",
         F.when(F.col("shingle_set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "row").alias("component"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: the one with
+    the smallest doc_id. Fully repeated rows count once; all columns stay."""
+    kept = near_duplicates(documents).where("kept").groupBy("component").agg(F.min("row").alias("_row")).select("_row")
+    rows = documents.withColumn("_row", row_key("doc_id", "text"))
+    return rows.join(stored(kept), "_row").dropDuplicates(["_row"]).select(*documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the folder's documents: doc_id, n_shingles,
     component_id, kept."""
-    return near_duplicates(read_table(spark, tables, "documents")).drop("row")
+    return near_duplicates(read_table(spark, tables, "documents")).drop("row", "component")

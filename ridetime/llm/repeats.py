@@ -218,54 +218,50 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     )
 
 
-def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for doc_id, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-            body = (text or "").encode()
-            kept, removed, spans, end = [], 0, 0, 0
-            last = None
-            for run in runs or []:
-                a, b = run["from"], run["to"]
-                if last is None or a > last:
-                    kept.append(body[end:a])
-                    spans += 1
-                    end = last = a
-                if b > last:
-                    removed += b - last
-                    end = last = b
-            kept.append(body[end:])
-            left = b"".join(kept)
-            # Characters that lost some of their bytes go as a whole.
-            out.append((doc_id, len(body), removed, spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
-        )
+_LEFT = "struct<n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string>"
+
+
+@F.arrow_udf(_LEFT)
+def _left(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """What is left of each text without the bytes of its runs."""
+    out = []
+    for text, removed_runs in zip(texts, runs):
+        body = (text.as_py() or "").encode()
+        kept, removed, spans, end = [], 0, 0, 0
+        for run in removed_runs.as_py() or []:
+            if not spans or run["from"] > end:
+                kept.append(body[end : run["from"]])
+                spans, end = spans + 1, run["from"]
+            removed += max(run["to"] - end, 0)
+            end = max(run["to"], end)
+        left = b"".join([*kept, body[end:]])
+        # Characters that lost some of their bytes go as a whole.
+        out.append((len(body), removed, spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+    names = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept_text": pa.string()}
+    return pa.StructArray.from_arrays([pa.array([x[i] for x in out], kind) for i, kind in enumerate(names.values())], list(names))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """What is left of each document's text without its repeated strings.
+    """Add what is left of each document's text without its repeated strings.
 
     Removes every byte covered by a 200-byte string that also starts anywhere
-    else in ``documents``, judged on the input; copies of one row count as
-    different places. Returns per row: doc_id, n_bytes, n_removed, n_spans
-    (maximal removed runs), kept_sha256 (of the remaining bytes) and kept_text
-    (the remaining bytes without broken characters).
+    else in ``documents`` (doc_id, text), judged on the input; copies of one
+    row count as different places. Adds n_bytes, n_removed, n_spans (maximal
+    removed runs), kept_sha256 (of the remaining bytes) and kept_text (the
+    remaining bytes without broken characters).
 
     A null text counts as empty; texts under 200 bytes stay whole. Null and
-    repeated doc_ids are allowed, further columns are ignored, and an empty
-    table gives an empty result.
+    repeated doc_ids are allowed. All columns stay, except earlier ones of the
+    five names. An empty table stays empty.
     """
-    runs = stored(repeated_runs(documents))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key("doc_id", "text").alias("row"), "text")
-    return rows.join(runs, "row", "left").select("doc_id", "text", "runs").mapInArrow(
-        _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    )
+    documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
+    runs = stored(repeated_runs(documents)).withColumnRenamed("row", "_row")
+    rows = documents.withColumn("_row", row_key("doc_id", "text")).join(runs, "_row", "left")
+    return rows.withColumn("_left", _left("text", "runs")).select(*documents.columns, "_left.*")
 
 
 def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     """The folder's documents without repeated 200-byte strings: doc_id,
     n_bytes, n_removed, n_spans, kept_sha256."""
-    return without_repeats(read_table(spark, tables, "documents")).drop("kept_text")
+    documents = read_table(spark, tables, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return without_repeats(documents).drop("text", "kept_text")
