@@ -221,7 +221,6 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
 _LEFT = "struct<n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string>"
 
 
-@F.arrow_udf(_LEFT)
 def _left(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """What is left of each text without the bytes of its runs."""
     out = []
@@ -257,7 +256,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
     runs = stored(repeated_runs(documents)).withColumnRenamed("row", "_row")
     rows = documents.withColumn("_row", row_key("doc_id", "text")).join(runs, "_row", "left")
-    return rows.withColumn("_left", _left("text", "runs")).select(*documents.columns, "_left.*")
+    return rows.withColumn("_left", F.arrow_udf(_left, _LEFT)("text", "runs")).select(*documents.columns, "_left.*")
 
 
 def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
