@@ -5,7 +5,8 @@ document, is removed wherever it stands. Every 200-byte window belongs to its
 anchor, the 64-byte piece in it with the least hash, and so equal windows meet
 at equal anchors: documents are cut into short strings of windows with one
 anchor, only strings of repeated anchors go on, and a suffix order over them
-tells which windows repeat.
+tells which windows repeat. Joins with tables that grow with the corpus are
+sort-merge joins at every size, so no task ever holds such a table.
 """
 
 from __future__ import annotations
@@ -188,7 +189,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     texts = documents.select(row_key("doc_id", "text").alias("row"), "text")
     strings = stored(texts.mapInArrow(_cut, _STRINGS))
     repeated = stored(strings.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    strings = stored(strings.join(repeated, "anchor"))
+    strings = stored(strings.join(repeated.hint("merge"), "anchor"))
     distinct = stored(
         strings.groupBy("anchor", "string").agg(
             F.count("*").alias("n"), F.min(F.struct("row", "at", "length", "anchor_at")).alias("where")
@@ -198,7 +199,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     compared = distinct.join(stored(several), "anchor").select("anchor", "string", "where.*")
     body = F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("length"))
     groups = (
-        texts.join(stored(compared), "row")
+        texts.join(stored(compared).hint("merge"), "row")
         .select("anchor", "string", "anchor_at", body.alias("text"))
     )
     groups = in_block_pairs(stored(groups), "anchor", "string", GROUP_BLOCK)
@@ -211,7 +212,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     wholly = distinct.where("n > 1").select("string", F.lit(0).alias("from"), F.col("where.length").alias("to"))
     runs = stored(wholly.unionByName(partly).distinct())
     return (
-        strings.join(runs, "string")
+        strings.join(runs.hint("merge"), "string")
         .select("row", F.struct((F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to")).alias("run"))
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("run")).alias("runs"))
@@ -255,7 +256,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
     runs = stored(repeated_runs(documents)).withColumnRenamed("row", "_row")
-    rows = documents.withColumn("_row", row_key("doc_id", "text")).join(runs, "_row", "left")
+    rows = documents.withColumn("_row", row_key("doc_id", "text")).join(runs.hint("merge"), "_row", "left")
     return rows.withColumn("_left", F.arrow_udf(_left, _LEFT)("text", "runs")).select(*documents.columns, "_left.*")
 
 
