@@ -108,7 +108,7 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     shared = stored(
         keys.groupBy("key").agg(F.min("row").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
     )
-    members = stored(keys.join(shared, "key").select("row", "hub").distinct())
+    members = stored(keys.join(shared.hint("merge"), "key").select("row", "hub").distinct())
     # A hub that itself sits under a smaller hub passes its members on to it.
     upper = members.groupBy("row").agg(F.min("hub").alias("upper"))
     moved = members.join(upper.withColumnRenamed("row", "hub"), "hub")
@@ -212,7 +212,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = stored(in_block_pairs(_candidate_groups(sets), "hub", "row", GROUP_BLOCK))
     texts = documents.select(row_key("doc_id", "text").alias("row"), "text")
     links = (
-        texts.join(groups, "row")
+        texts.join(groups.hint("merge"), "row")
         .select("task", "row", "text")
         .repartition("task")
         .sortWithinPartitions("task")
@@ -239,7 +239,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     the smallest doc_id. Fully repeated rows count once; all columns stay."""
     kept = near_duplicates(documents).where("kept").groupBy("component").agg(F.min("row").alias("_row")).select("_row")
     rows = documents.withColumn("_row", row_key("doc_id", "text"))
-    return rows.join(stored(kept), "_row").dropDuplicates(["_row"]).select(*documents.columns)
+    return rows.join(stored(kept).hint("merge"), "_row").dropDuplicates(["_row"]).select(*documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
