@@ -14,9 +14,9 @@ def _col(c) -> Column:
 
 def parse_instant(text) -> Column:
     """ISO-8601 text to a timestamp; an offset is honoured, text without one is
-    read on the session clock (UTC in every job), and unparseable text gives
-    null instead of failing the job."""
-    return F.try_to_timestamp(_col(text))
+    read on the session clock (UTC in every job). Text that is unparseable or
+    lacks a full date gives null: a bare time would mean another day tomorrow."""
+    return F.when(_col(text).rlike(r"^\s*\d{4,}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(_col(text)))
 
 
 def shift_minutes(ts, minutes: int) -> Column:

@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect) for the reading-quality and fleet reports."""
 
 from ridetime.operators.cleaning_sql import FLAT_CTE, SILVER_CTE
-from ridetime.operators.trips_sql import NUMBERED_CTE
 
 LOCAL = "timezone('America/Sao_Paulo', position_at::TIMESTAMPTZ)"
 
@@ -100,25 +99,3 @@ SELECT line, direction, line_code, vehicle, accessible, position_at, lat, lon, r
 FROM m WHERE rn = 1
 """
 )
-
-ZONE_DWELL_STATS_SQL = (
-    "WITH"
-    + NUMBERED_CTE
-    + """,
-d AS (
-    SELECT zone, hour(timezone('America/Sao_Paulo', entered_at::TIMESTAMPTZ))::INTEGER AS hour_local,
-           (epoch_us(left_at) - epoch_us(entered_at)) / 1e6 / 60 AS dwell_minutes,
-           entered_at = left_at AS single
-    FROM visits
-),
-r AS (
-    SELECT *, row_number() OVER (PARTITION BY zone, hour_local ORDER BY dwell_minutes) AS rn,
-           count(*) OVER (PARTITION BY zone, hour_local) AS n
-    FROM d
-)
-SELECT zone, hour_local, count(*) AS visits, count(*) FILTER (WHERE single) AS single_sightings,
-       min(dwell_minutes) FILTER (WHERE rn = ceil(0.5 * n)) AS p50_dwell_minutes,
-       min(dwell_minutes) FILTER (WHERE rn = ceil(0.9 * n)) AS p90_dwell_minutes
-FROM r GROUP BY zone, hour_local
-"""
-)

@@ -29,15 +29,16 @@ def ride_time_stats(trips: DataFrame) -> DataFrame:
     )
 
 
-def ride_minutes_histogram(trips: DataFrame) -> DataFrame:
+def ride_minutes_histogram(trips: DataFrame, *also_by: str) -> DataFrame:
     """Rides per (trip, day_type, hour_local, ride_minutes): a bounded summary
     (minutes are rounded to 0.1 within the ride bounds) from which the exact
-    statistics follow, and which can be updated by adding and removing rides."""
-    return time_buckets(trips).groupBy(*BUCKET, "ride_minutes").agg(F.count(F.lit(1)).alias("rides"))
+    statistics follow, also when it is kept by further columns."""
+    return time_buckets(trips).groupBy(*BUCKET, "ride_minutes", *also_by).agg(F.count(F.lit(1)).alias("rides"))
 
 
 def ride_time_stats_from_histogram(hist: DataFrame) -> DataFrame:
     """:func:`ride_time_stats` from :func:`ride_minutes_histogram` rows."""
+    hist = hist.groupBy(*BUCKET, "ride_minutes").agg(F.sum("rides").alias("rides"))
     return percentiles_from_counts(hist, BUCKET, "ride_minutes", "rides", P50_P90, count_name="trips").select(
         "trip", "day_type", "hour_local", "trips", "p50_minutes", "p90_minutes"
     )

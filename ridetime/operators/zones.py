@@ -1,23 +1,28 @@
 """Geofencing against circular zones.
 
-Zones are configuration data: a handful of circles checked in priority order.
-They are read once (with a hard size bound), and folded into one ``CASE``
-expression, so tagging a reading is a projection inside whole-stage codegen,
-with no join and no shuffle.
+Zones are checked in priority order. Each zone is listed under the cells of a
+latitude-longitude grid that it touches; a reading looks up the one cell it
+lies in and measures its distance only to the zones listed there, however many
+zones there are.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetime.config import EARTH_RADIUS_M
 from ridetime.functions import haversine_m
 
-# Zones are folded into expressions; beyond this many a per-reading CASE
-# would be the wrong plan, so the job refuses instead of degrading silently.
-MAX_ZONES = 256
+#: Smallest side of a grid cell, and most cells that a zone's radius spans (degrees of latitude).
+CELL_DEGREES = 0.02
+CELLS_PER_RADIUS = 8
+#: Listed cells that are sent to every executor; more are joined by a shuffle.
+BROADCAST_CELLS = 50_000
 
 
 @dataclass(frozen=True)
@@ -32,12 +37,8 @@ class Zone:
 def load_zones(zones: DataFrame) -> list[Zone]:
     """Zones in priority order (lowest number first, then name).
 
-    The zones table is small by nature; its size is checked before it is
-    brought to the driver.
+    Zones are configuration, drawn by people; the driver holds them all.
     """
-    n = zones.count()
-    if n > MAX_ZONES:
-        raise ValueError(f"{n} zones, more than {MAX_ZONES}; zone tagging folds zones into one expression")
     rows = (
         zones.select("name", "lat", "lon", "radius_m", "priority")
         .orderBy(F.col("priority").asc_nulls_last(), F.col("name"))
@@ -52,24 +53,39 @@ def as_zones(zones) -> list[Zone]:
     return list(zones)
 
 
-def zone_of(zones: list[Zone], lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
-    """Name of the first zone (in the given order) within radius; null when none.
-
-    A reading exactly ``radius_m`` from a centre is inside.
-    """
-    lat = F.col(lat) if isinstance(lat, str) else lat
-    lon = F.col(lon) if isinstance(lon, str) else lon
-    expr = None
-    for z in zones:
-        inside = haversine_m(lat, lon, z.lat, z.lon) <= F.lit(z.radius_m)
-        expr = F.when(inside, F.lit(z.name)) if expr is None else expr.when(inside, F.lit(z.name))
-    return expr if expr is not None else F.lit(None).cast("string")
+def _cells_touched(zone: Zone, side: float) -> list[tuple[int, int]]:
+    """Grid cells (row, column) that the zone's bounding box touches."""
+    angle = zone.radius_m / EARTH_RADIUS_M
+    high = math.degrees(angle) + 1e-9
+    across = math.sin(angle) / max(math.cos(math.radians(zone.lat)), 1e-12) if angle < math.pi / 2 else 2.0
+    wide = 180.0 if abs(zone.lat) + high >= 90 or across >= 1 else math.degrees(math.asin(across)) + 1e-9
+    rows = range(math.floor((zone.lat - high) / side), math.floor((zone.lat + high) / side) + 1)
+    columns = range(math.floor((zone.lon - wide) / side), math.floor((zone.lon + wide) / side) + 1)
+    return [(row, column) for row in rows for column in columns]
 
 
 def tag_zones(silver: DataFrame, zones) -> DataFrame:
-    """Silver readings with ``zone``: the first containing zone, or null."""
+    """Silver readings with ``zone``: the first zone within whose radius they
+    lie (exactly on it counts), or null."""
     zs = as_zones(zones)
-    return silver.select("line", "direction", "vehicle", "position_at", "lat", "lon", zone_of(zs).alias("zone"))
+    side = max([CELL_DEGREES, *(math.degrees(z.radius_m / EARTH_RADIUS_M) / CELLS_PER_RADIUS for z in zs)])
+    listed = defaultdict(list)
+    for z in zs:
+        for cell in _cells_touched(z, side):
+            listed[cell].append((z.name, z.lat, z.lon, z.radius_m))
+    cells = silver.sparkSession.createDataFrame(
+        [(*cell, near) for cell, near in listed.items()],
+        "_row long, _column long, _near array<struct<name: string, lat: double, lon: double, radius_m: double>>",
+    )
+    if len(listed) <= BROADCAST_CELLS:
+        cells = F.broadcast(cells)
+    inside = F.filter("_near", lambda z: haversine_m(F.col("lat"), F.col("lon"), z["lat"], z["lon"]) <= z["radius_m"])
+    return (
+        silver.withColumn("_row", F.floor(F.col("lat") / side))
+        .withColumn("_column", F.floor(F.col("lon") / side))
+        .join(cells, ["_row", "_column"], "left")
+        .select("line", "direction", "vehicle", "position_at", "lat", "lon", F.get(inside, F.lit(0))["name"].alias("zone"))
+    )
 
 
 def keep_in_zone(tagged: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetime.config import RAW_PREFIX
 from ridetime.operators import cleaning, fleet, landing, monitoring, registry, stats, trips, visits, zones
 from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
@@ -20,6 +21,7 @@ from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified
 from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
+from ridetime.sources.scratch import materialise
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table
 
 DATABASE = "ridetime"
@@ -46,7 +48,7 @@ def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
     sightings, running counts); reading a stored copy keeps the silver
     pipeline from being recomputed for every walk.
     """
-    return incremental.materialise(zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables))))
+    return materialise(zones.keep_in_zone(zones.tag_zones(_silver(spark, tables), _zones(spark, tables))))
 
 
 def _trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -304,14 +306,14 @@ def duplicate_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     digests = monitoring.content_digests(read_table(spark, tables, "snapshots"))
     # The digests feed both the grouping and the join back; materialising
     # them keeps the content from being read and hashed twice.
-    return monitoring.duplicates_from_digests(incremental.materialise(digests))
+    return monitoring.duplicates_from_digests(materialise(digests))
 
 
 def collector_timing(spark: SparkSession, tables: str) -> DataFrame:
     """Collector start delay and polling span per collector and date."""
     _start(spark)
     runs = monitoring.collector_runs(landed_snapshots(spark, tables))
-    return monitoring.collector_timing_summary(incremental.materialise(runs))
+    return monitoring.collector_timing_summary(materialise(runs))
 
 
 # --- source bucket and landing ------------------------------------------------
@@ -321,10 +323,10 @@ def _objects(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "bucket_objects")
 
 
-def sync_summary(spark: SparkSession, tables: str) -> DataFrame:
+def sync_summary(spark: SparkSession, tables: str, prefix: str = RAW_PREFIX) -> DataFrame:
     """Sizes of the source listing, the landing listing and the pending set."""
     _start(spark)
-    return landing.sync_summary(_objects(spark, tables), read_table(spark, tables, "snapshots"))
+    return landing.sync_summary(_objects(spark, tables), read_table(spark, tables, "snapshots"), prefix)
 
 
 def raw_volume_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -353,7 +355,7 @@ def reading_age_stats(spark: SparkSession, tables: str) -> DataFrame:
     _start(spark)
     ages = fleet.reading_ages(cleaning.flatten_positions(landed_snapshots(spark, tables)))
     # Three passes (counts, sketches, band) read the narrow ages, not the raw polls.
-    return fleet.reading_age_summary(incremental.materialise(ages))
+    return fleet.reading_age_summary(materialise(ages))
 
 
 def repeated_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -407,7 +409,9 @@ def zone_dwell_stats(spark: SparkSession, tables: str) -> DataFrame:
 # --- writes and incremental maintenance ----------------------------------------
 
 
-def land_snapshots(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
+def land_snapshots(
+    spark: SparkSession, tables: str, target_root: str | None = None, prefix: str = RAW_PREFIX
+) -> DataFrame:
     """Write one gzipped JSON document per run under date and hour folders.
 
     Without ``target_root`` the documents go to a folder of this job under
@@ -415,16 +419,20 @@ def land_snapshots(spark: SparkSession, tables: str, target_root: str | None = N
     """
     _start(spark)
     root = target_root or state_folder(spark, "land_snapshots", tables) + "/bucket"
-    return landing_plan.land_snapshots(landed_snapshots(spark, tables), root)
+    return landing_plan.land_snapshots(landed_snapshots(spark, tables), root, prefix)
 
 
 def sync_landing(
-    spark: SparkSession, tables: str, bucket_root: str | None = None, landing_root: str | None = None
+    spark: SparkSession,
+    tables: str,
+    bucket_root: str | None = None,
+    landing_root: str | None = None,
+    prefix: str = RAW_PREFIX,
 ) -> DataFrame:
     """Bucket objects not yet in landing; copied when both roots are given."""
     _start(spark)
     return landing_plan.sync_landing(
-        _objects(spark, tables), read_table(spark, tables, "snapshots"), bucket_root=bucket_root, landing_root=landing_root
+        _objects(spark, tables), read_table(spark, tables, "snapshots"), prefix, bucket_root, landing_root
     )
 
 
@@ -464,7 +472,7 @@ def refresh_trips_window(
             return spark.createDataFrame([], incremental.TRIPS_SCHEMA).select(*TRIP_COLUMNS)
         window_start, window_end = bounds
     table = qualified(database, "trips")
-    new = incremental.materialise(
+    new = materialise(
         incremental.trips_in_window(cleaning.clean_positions(landed), _zones(spark, tables), window_start, window_end)
     )
     incremental.replace_trips_window(new, table, window_start, window_end)
@@ -517,7 +525,7 @@ def daily_refresh_from_landing(
     zones_table: str,
     bucket_root: str | None = None,
     database: str = DATABASE,
-    prefix: str = "raw/positions",
+    prefix: str = RAW_PREFIX,
 ) -> DataFrame:
     """Scheduled run over real folders: JSON snapshots under ``landing_root``
     and, when given, the source bucket mirror under ``bucket_root`` (object

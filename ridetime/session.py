@@ -21,13 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints, staged data and lineage cuts.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Otherwise it
-    falls back to a folder inside the session's warehouse, which is shared
-    storage wherever tables are. The folder is also registered for
-    ``DataFrame.checkpoint``.
+    falls back to a folder inside the session's warehouse. On a cluster that
+    must be shared storage; a machine-local warehouse is refused. The folder
+    is also registered for ``DataFrame.checkpoint``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = posixpath.join(warehouse.rstrip("/"), "_ridetime_checkpoints")
     sc = spark.sparkContext
     if not sc.getCheckpointDir():

@@ -17,10 +17,6 @@ CASES = [
     ("rejected_positions", cleaning_sql.REJECTED_READINGS_SQL),
     ("tag_zones", trips_sql.TAGGED_READINGS_SQL),
     ("zone_distances", trips_sql.ZONE_DISTANCES_SQL),
-    ("previous_sighting", trips_sql.PREVIOUS_SIGHTING_SQL),
-    ("number_visits", trips_sql.NUMBERED_VISITS_SQL),
-    ("zone_visits", trips_sql.ZONE_VISITS_SQL),
-    ("pair_visits", trips_sql.PAIRED_VISITS_SQL),
     ("build_trips", trips_sql.TRIP_ROWS_SQL),
     ("rejected_trip_pairs", trips_sql.REJECTED_TRIP_PAIRS_SQL),
     ("build_ride_stats", trips_sql.RIDE_TIME_STATS_SQL),

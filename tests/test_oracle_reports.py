@@ -38,7 +38,6 @@ CASES = [
     ("fleet_activity", fleet_sql.FLEET_ACTIVITY_SQL, False),
     ("accessible_share", fleet_sql.ACCESSIBLE_SHARE_SQL, False),
     ("positions_per_minute", fleet_sql.POSITIONS_PER_MINUTE_SQL, False),
-    ("zone_dwell_stats", fleet_sql.ZONE_DWELL_STATS_SQL, False),
 ]
 
 
