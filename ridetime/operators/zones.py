@@ -8,6 +8,7 @@ zones there are.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from dataclasses import dataclass
@@ -72,11 +73,11 @@ def tag_zones(silver: DataFrame, zones) -> DataFrame:
     listed = defaultdict(list)
     for z in zs:
         for cell in _cells_touched(z, side):
-            listed[cell].append((z.name, z.lat, z.lon, z.radius_m))
-    cells = silver.sparkSession.createDataFrame(
-        [(*cell, near) for cell, near in listed.items()],
-        "_row long, _column long, _near array<struct<name: string, lat: double, lon: double, radius_m: double>>",
-    )
+            listed[cell].append({"name": z.name, "lat": z.lat, "lon": z.lon, "radius_m": z.radius_m})
+    # Written as a constant, so that the planner knows how small it is.
+    rows = json.dumps([{"_row": row, "_column": column, "_near": near} for (row, column), near in listed.items()])
+    kind = "array<struct<_row: long, _column: long, _near: array<struct<name: string, lat: double, lon: double, radius_m: double>>>>"
+    cells = silver.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows), kind)))
     if len(listed) <= BROADCAST_CELLS:
         cells = F.broadcast(cells)
     inside = F.filter("_near", lambda z: haversine_m(F.col("lat"), F.col("lon"), z["lat"], z["lon"]) <= z["radius_m"])
