@@ -131,8 +131,9 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     rows = bounded_sample(rows, "lang", per_language).where(F.col("text").rlike(r"\p{L}"))
     sample = rows.select("lang", "text").mapInArrow(features, "lang string, buckets array<int>, counts array<int>").toArrow()
-    pairs = zip(sample["buckets"].to_pylist(), sample["counts"].to_pylist())
-    return fit_language_model([(np.array(b), np.array(c)) for b, c in pairs], sample["lang"].to_pylist())
+    pairs = zip(sample["buckets"], sample["counts"])
+    # Views of the collected columns: Python lists would take ten times the memory.
+    return fit_language_model([(np.asarray(b.values), np.asarray(c.values)) for b, c in pairs], sample["lang"].to_pylist())
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
