@@ -117,7 +117,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
     """
     queries = queries.where(finite_vector("vector") & F.col("query_id").isNotNull()).select("query_id", "vector").dropDuplicates(["query_id"])
     vectors = vectors.where(finite_vector("vector") & F.col("vec_id").isNotNull()).select("vec_id", "vector")
-    vectors = vectors.withColumn("size", F.size("vector"))
+    queries, vectors = stored(queries), stored(vectors.withColumn("size", F.size("vector")))
     shards = vectors.count() // SHARD_VECTORS + 1
     blocks = queries.count() // QUERY_BLOCK + 1
     # Every query block meets every shard once; neither side grows in a task.

@@ -24,7 +24,7 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 STEM_BYTES = 4
 #: Training documents that must hold a feature for it to count.
-LEAST_DOCUMENTS = 4
+LEAST_DOCUMENTS = 8
 #: Labelled documents of each class that a model learns from.
 TRAINING_DOCUMENTS = 6000
 
@@ -70,6 +70,8 @@ def fit_toxicity_model(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
     share = float(np.clip(np.mean(labels), 1e-3, 1 - 1e-3)) if len(labels) else 0.5
     if len(np.unique(labels)) < 2:
         return ToxicityModel(weights.astype(np.float32), float(np.log(share / (1 - share))))
+    # The rarer toxic texts count as much as the clean ones together.
+    balance = (1 - share) / share
     bias, bias_seen = -5.0, 1.0
     rng = np.random.default_rng(3)
     held_by = np.zeros(BUCKETS, np.int64)
@@ -91,7 +93,7 @@ def fit_toxicity_model(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
             clean = np.exp(-np.bincount(owner, _softplus(z)))
             toxic = labels[batch] == 1
             # d(loss)/d(clean chance), carried to each sentence's score.
-            pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-6), 1.0)[owner] * np.exp(-_softplus(-z))
+            pull = np.where(toxic, -balance * clean / np.maximum(1 - clean, 1e-6), 1.0)[owner] * np.exp(-_softplus(-z))
             touched, where = np.unique(buckets, return_inverse=True)
             slope = np.bincount(where, pull[sentence])
             slope = slope + 1e-3 * weights[touched]
