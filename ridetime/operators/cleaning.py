@@ -171,24 +171,22 @@ def clean_positions(
 def cleaning_funnel(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """One row of reading counts after each rule, from raw readings to silver.
 
-    One pass: valid readings are ranked within their dedup key in silver's
-    order, and a single global aggregate counts each stage; the silver count
-    is the valid readings ranked first.
+    Silver keeps one reading per key, so its count is the number of distinct
+    keys of valid readings. Both aggregates are combined before their shuffle:
+    invalid readings share one null key, and no reading is sorted.
     """
     flat = flatten_positions(snapshots)
     ok = ok_poll()
     box_ok = ok & in_box(box)
     fresh = box_ok & is_fresh()
-    flagged = flat.withColumn("_valid", fresh)
-    w = Window.partitionBy(*DEDUP_KEY, _spread(F.col("_valid"))).orderBy(*dedup_order())
-    ranked = flagged.withColumn("_rn", F.row_number().over(w))
-    return ranked.agg(
+    per_key = flat.groupBy(F.when(fresh, F.struct(*DEDUP_KEY)).alias("_key")).agg(
         F.count(F.lit(1)).alias("raw"),
         F.count(F.when(ok, 1)).alias("ok_polls"),
         F.count(F.when(box_ok, 1)).alias("in_box"),
-        F.count(F.when(F.col("_valid"), 1)).alias("fresh"),
-        F.count(F.when(F.col("_valid") & (F.col("_rn") == 1), 1)).alias("silver"),
+        F.count(F.when(fresh, 1)).alias("fresh"),
     )
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("raw", "ok_polls", "in_box", "fresh")]
+    return per_key.agg(*totals, F.count("_key").alias("silver"))
 
 
 def rejected_positions(snapshots: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetime.config import LOCAL_TZ, TRACK
@@ -77,7 +77,7 @@ def _service_date(tz: str):
     return F.to_date(local_time("position_at", tz))
 
 
-def distinct_vehicles_approx(silver: DataFrame, tz: str = LOCAL_TZ, rsd: float = 0.01) -> DataFrame:
+def distinct_vehicles_approx(silver: DataFrame, tz: str = LOCAL_TZ, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct vehicles per line, direction and local service date.
 
     HyperLogLog++ sketches merge across partitions, so no vehicle list is
@@ -136,26 +136,51 @@ def positions_per_minute(silver: DataFrame) -> DataFrame:
 
 
 def gps_jump_filter(silver: DataFrame, max_speed_kmh: float = 120.0) -> DataFrame:
-    """Silver rows without isolated GPS jumps.
-
-    A reading is a jump when the speed implied from the track's previous
-    reading *and* to its next reading both exceed ``max_speed_kmh``: the
-    vehicle would have leapt away and straight back. Readings with one
-    neighbour are kept: one fast leg alone cannot tell which end is wrong.
+    """Silver rows without GPS jumps of one or two readings.
+
+    A leg between two readings of a track is impossible when it implies more
+    than ``max_speed_kmh``. Removed are readings whose legs from the previous
+    and to the next reading are both impossible, and two readings in a row
+    that lie together but are out of reach from both sides, while two
+    readings before and two after them reach each other. A good reading between two jumps stays: the
+    readings beyond the jumps reach it. The first and last reading of a track
+    stay, since one impossible leg cannot tell which end is wrong.
     """
-    limit_ms = max_speed_kmh / 3.6
-
-    def speed(lat2, lon2, t2):
-        dt = (F.unix_micros("position_at") - F.unix_micros(t2)).cast("double") / 1e6
-        return haversine_m("lat", "lon", lat2, lon2) / F.abs(dt)
-
-    s = with_previous(
-        silver, list(TRACK), "position_at", {"lat": "_plat", "lon": "_plon", "position_at": "_pat"}
+    here = F.struct("lat", "lon", "position_at")
+    s = silver.withColumn("_here", here)
+    s = with_previous(s, list(TRACK), "position_at", {"_here": "_before"})
+    s = with_previous(s, list(TRACK), "position_at", {"_before": "_before2"})
+    s = with_next(s, list(TRACK), "position_at", {"_here": "_after"})
+    s = with_next(s, list(TRACK), "position_at", {"_after": "_after2"})
+
+    def impossible(a: str, b: str) -> Column:
+        """Null when either reading is missing."""
+        a, b = F.col(a), F.col(b)
+        seconds = F.abs(F.unix_micros(b["position_at"]) - F.unix_micros(a["position_at"])) / 1e6
+        return haversine_m(a["lat"], a["lon"], b["lat"], b["lon"]) / seconds > max_speed_kmh / 3.6
+
+    def surely(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False))
+
+    arriving, leaving = impossible("_before", "_here"), impossible("_here", "_after")
+    # The neighbour on this side is the one that jumped, not this reading;
+    # near the end of a track only the other side can tell.
+    jumped_before = impossible("_before2", "_before") & ~impossible("_before2", "_here")
+    jumped_after = impossible("_after", "_after2") & ~impossible("_here", "_after2")
+    jumps_around = F.coalesce(jumped_before & jumped_after, jumped_before, jumped_after)
+    single = arriving & leaving & ~surely(jumps_around)
+    first_of_two = (
+        arriving
+        & ~leaving
+        & impossible("_after", "_after2")
+        & ~impossible("_before", "_after2")
+        & ~impossible("_before2", "_before")
     )
-    s = with_next(s, list(TRACK), "position_at", {"lat": "_nlat", "lon": "_nlon", "position_at": "_nat"})
-    jump = F.coalesce(
-        (speed(F.col("_plat"), F.col("_plon"), F.col("_pat")) > limit_ms)
-        & (speed(F.col("_nlat"), F.col("_nlon"), F.col("_nat")) > limit_ms),
-        F.lit(False),
+    second_of_two = (
+        leaving
+        & ~arriving
+        & impossible("_before2", "_before")
+        & ~impossible("_before2", "_after")
+        & ~impossible("_after", "_after2")
     )
-    return s.where(~jump).select(*silver.columns)
+    return s.where(~(surely(single) | surely(first_of_two) | surely(second_of_two))).select(*silver.columns)

@@ -23,7 +23,7 @@ from ridetime.functions import (
     vehicles_in_polls,
 )
 from ridetime.operators.cleaning import explode_polls
-from ridetime.operators.joins import join_on_keys
+from ridetime.operators.joins import join_on_hot_keys, join_on_keys
 from ridetime.operators.percentiles import observed_percentiles
 
 
@@ -154,14 +154,14 @@ def content_digests(snapshots: DataFrame) -> DataFrame:
 def duplicates_from_digests(digests: DataFrame) -> DataFrame:
     """Files whose digest is shared by two or more files, with the group's
     smallest path and size. Group sizes and originals come from a partially
-    aggregated ``groupBy``; the join back is an equi-join on the digest,
-    which AQE splits when one group of copies is very large."""
+    aggregated ``groupBy``; the join back deals a very large group of copies
+    over several tasks."""
     groups = (
         digests.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("file_path").alias("original"))
         .where(F.col("copies") >= 2)
     )
-    return digests.join(groups, "digest").select("file_path", "original", "copies")
+    return join_on_hot_keys(digests, groups, ["digest"], "file_path").select("file_path", "original", "copies")
 
 
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetime.operators.joins import join_on_keys
+from ridetime.operators.joins import join_on_hot_keys, join_on_keys
 
 
 def _target(p: float, n):
@@ -93,7 +93,7 @@ def _band(df: DataFrame, keys, value, probs, count_name, accuracy) -> DataFrame:
         *[F.col("_q")[2 * i].alias(f"_lo{i}") for i in range(len(names))],
         *[F.col("_q")[2 * i + 1].alias(f"_hi{i}") for i in range(len(names))],
     )
-    j = join_on_keys(data, summary, keys)
+    j = join_on_hot_keys(data, summary, keys, value)
     # Each row joins the band of every percentile whose upper bracket it does
     # not exceed; rows under the lower bracket fall in that band's null bucket.
     idx = F.filter(

@@ -143,10 +143,10 @@ def attach_line_metadata(polls: DataFrame, codes: DataFrame) -> DataFrame:
     """Put each resolved line's name, direction and signs on its poll results.
 
     ``polls`` has code, requested_at, error and response; ``codes`` is
-    :func:`resolve_watchlist`. A failed poll stays, with its error set and a
+    :func:`resolve_watchlist`; columns that tell runs apart stay. A failed poll stays, with its error set and a
     null response. The resolved codes are few (one per watched line and
     direction), and the planner broadcasts them by their measured size.
     """
-    return polls.join(codes, "code").select(
-        "line", "direction", "code", "sign_main", "sign_secondary", "requested_at", "error", "response"
-    )
+    out = ["line", "direction", "code", "sign_main", "sign_secondary", "requested_at", "error", "response"]
+    further = [c for c in polls.columns if c not in out]
+    return polls.select(*further, "code", "requested_at", "error", "response").join(codes, "code").select(*further, *out)

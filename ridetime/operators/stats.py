@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridetime.config import LOCAL_TZ
 from ridetime.functions import day_type, local_time
-from ridetime.operators.joins import join_on_keys
+from ridetime.operators.joins import join_on_hot_keys, join_on_keys
 from ridetime.operators.percentiles import observed_percentiles, percentiles_from_counts
 
 P50_P90 = {"p50_minutes": 0.5, "p90_minutes": 0.9}
@@ -88,11 +88,11 @@ def ride_time_histogram(trips: DataFrame, width_minutes: int = 5) -> DataFrame:
 def slow_trips(trips: DataFrame, stats: DataFrame) -> DataFrame:
     """Rides strictly slower than their bucket's p90.
 
-    ``stats`` has at most one row per (trip, day_type, hour), so it is a small
-    dimension; the join is left to the planner (and AQE), which broadcasts it.
+    ``stats`` has at most one row per (trip, day_type, hour). These are few
+    values for all rides, so each is dealt over several tasks.
     """
     b = time_buckets(trips)
-    j = b.join(stats.select(*BUCKET, "p90_minutes"), BUCKET)
+    j = join_on_hot_keys(b, stats.select(*BUCKET, "p90_minutes"), list(BUCKET), "departed_at")
     return j.where(F.col("ride_minutes") > F.col("p90_minutes")).select(
         "trip",
         "line",

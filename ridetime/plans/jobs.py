@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
-from ridetime.operators import cleaning, fleet, landing, monitoring, registry, stats, trips, visits, zones
+from ridetime.operators import cleaning, fleet, landing, monitoring, registry, snapshots, stats, trips, visits, zones
 from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
@@ -22,7 +22,7 @@ from ridetime.session import state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified
 from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
 from ridetime.sources.scratch import materialise
-from ridetime.sources.tables import landed_only, landed_snapshots, read_table
+from ridetime.sources.tables import landed_only, landed_snapshots, read_table, table_path
 
 DATABASE = "ridetime"
 
@@ -422,6 +422,15 @@ def land_snapshots(
     return landing_plan.land_snapshots(landed_snapshots(spark, tables), root, prefix)
 
 
+def run_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's polls of resolved lines under the registry's current names
+    and signs, packed into one document per landed file."""
+    _start(spark)
+    codes = registry.resolve_watchlist(_watch(spark, tables), _registry(spark, tables))
+    polls = registry.attach_line_metadata(snapshots.run_polls(landed_snapshots(spark, tables)), codes)
+    return snapshots.nest_snapshots(polls, ["file_path", "run_at", "source"])
+
+
 def sync_landing(
     spark: SparkSession,
     tables: str,
@@ -472,6 +481,7 @@ def refresh_trips_window(
             return spark.createDataFrame([], incremental.TRIPS_SCHEMA).select(*TRIP_COLUMNS)
         window_start, window_end = bounds
     table = qualified(database, "trips")
+    landed = landed.where(incremental.run_may_matter("run_at", window_start, window_end))
     new = materialise(
         incremental.trips_in_window(cleaning.clean_positions(landed), _zones(spark, tables), window_start, window_end)
     )
@@ -519,6 +529,15 @@ def daily_refresh(
     )
 
 
+def refresh_landed_documents(spark: SparkSession, tables: str, database: str = DATABASE) -> DataFrame:
+    """Write the table's runs as JSON documents, then do the scheduled run over
+    that folder: list it, ingest what is new, rebuild every layer."""
+    _start(spark)
+    folder = state_folder(spark, "refresh_landed_documents", tables) + "/landing"
+    land_snapshots(spark, tables, folder)
+    return daily_refresh_from_landing(spark, folder, table_path(tables, "zones"), database=database)
+
+
 def daily_refresh_from_landing(
     spark: SparkSession,
     landing_root: str,

@@ -15,6 +15,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
@@ -50,9 +51,16 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_check(name))
 
 
+def _grouped(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring the rows of each table partition together before a write, so that
+    it gets few files. Spark splits large partitions over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 def replace_table(df: DataFrame, name: str, comment: str, partition_by: list[str] | None = None) -> DataFrame:
     """Rebuild table ``name`` in full from ``df`` and set its comment."""
     spark = df.sparkSession
+    df = _grouped(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -106,7 +114,8 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     """
     spark = df.sparkSession
     cols = spark.table(_check(name)).columns
-    df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    _grouped(df.select(*cols), partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
 
 
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:

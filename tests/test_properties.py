@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridetime.functions import haversine_m
 from ridetime.operators import cleaning, fleet, snapshots, stats, trips, visits, zones
 from ridetime.operators.percentiles import observed_percentiles
+from ridetime.plans import jobs
 from ridetime.sources.tables import landed_snapshots, read_table
 from tests.oracle import spark_rows
 
@@ -84,18 +85,18 @@ def test_distinct_vehicles_estimate_within_bounds(spark, sf01):
     assert all(abs(r["vehicles"] - r["exact"]) <= 0.2 * r["exact"] + 1 for r in j)
 
 
-def test_gps_jump_filter_matches_brute_force(spark, sf001):
+def test_gps_jump_filter_finds_moved_readings(spark, sf001):
     silver = cleaning.clean_positions(landed_snapshots(spark, sf001))
     # Invented spikes: move some readings 50 km away so both legs are too fast.
     spiked = silver.withColumn(
         "lat", F.when(F.minute("position_at") % 7 == 3, F.col("lat") + 0.45).otherwise(F.col("lat"))
     )
-    got = spark_rows(fleet.gps_jump_filter(spiked))
+    key = ("line", "direction", "vehicle", "position_at")
+    got = {tuple(r[c] for c in key) for r in fleet.gps_jump_filter(spiked).collect()}
     rows = spiked.collect()
     tracks = {}
     for r in rows:
         tracks.setdefault((r["line"], r["direction"], r["vehicle"]), []).append(r)
-    kept = []
     limit = 120 / 3.6
 
     def dist(a, b):
@@ -109,11 +110,11 @@ def test_gps_jump_filter_matches_brute_force(spark, sf001):
     for rs in tracks.values():
         rs.sort(key=lambda r: r["position_at"])
         for i, r in enumerate(rs):
-            jump = 0 < i < len(rs) - 1 and speed(r, rs[i - 1]) > limit and speed(r, rs[i + 1]) > limit
-            if not jump:
-                kept.append(r)
-    want = spark_rows(spark.createDataFrame(kept, spiked.schema))
-    assert got == want
+            moved = r["position_at"].minute % 7 == 3
+            # With fewer neighbours, alternating places do not tell which of them is wrong.
+            surrounded = 2 <= i < len(rs) - 2
+            if surrounded and (not moved or speed(r, rs[i - 1]) > limit and speed(r, rs[i + 1]) > limit):
+                assert (tuple(r[c] for c in key) in got) != moved, (rs[max(0, i - 2) : i + 3], i)
     assert len(got) < len(rows)
 
 
@@ -183,3 +184,44 @@ def test_p50_never_exceeds_p90(spark, sf01):
         df = getattr(jobs, name)(spark, sf01)
         assert df.count() > 0, name
         assert df.where(F.col(lo) > F.col(hi)).count() == 0, name
+
+
+# Made-up tracks: one reading a minute; a mark other than "." lies some 50 km away,
+# and equal marks lie together.
+@pytest.mark.parametrize(
+    ("track", "kept"),
+    [
+        ("......", "......"),
+        ("..a...", "....."),
+        ("..a.b..", "....."),
+        ("..a.a..", "....."),
+        ("..aa..", "...."),
+        ("..ab..", "...."),
+        ("a...", "a..."),
+        (".a", ".a"),
+    ],
+)
+def test_gps_jumps_are_removed_and_good_readings_stay(spark, track, kept):
+    away = {".": 0.0, "a": 0.45, "b": -0.45}
+    rows = [("1-10", 1, "v", mark, i, -23.5 + away[mark], -46.6) for i, mark in enumerate(track)]
+    silver = spark.createDataFrame(rows, "line string, direction int, vehicle string, mark string, i int, lat double, lon double")
+    # The track crosses midnight, where its windows are cut.
+    silver = silver.withColumn("position_at", F.timestamp_seconds(F.lit(1704153480) + F.col("i") * 60)).drop("i")
+    got = fleet.gps_jump_filter(silver).orderBy("position_at").collect()
+    assert "".join(r["mark"] for r in got) == kept
+
+
+def test_runs_are_repacked_with_registry_names(spark, sf001):
+    landed = landed_snapshots(spark, sf001)
+    packed = jobs.run_documents(spark, sf001)
+    polls = packed.select("file_path", F.explode("lines").alias("p")).select("file_path", "p.*")
+    codes = {r["code"]: (r["line"], r["direction"], r["sign_main"]) for r in jobs.resolve_watchlist(spark, sf001).collect()}
+    want = landed.where("run_at is not null").select("file_path", F.explode("lines.code").alias("code"))
+    assert polls.count() == want.where(F.col("code").isin(list(codes))).count() > 0
+    for r in polls.select("code", "line", "direction", "sign_main").distinct().collect():
+        assert codes[r["code"]] == (r["line"], r["direction"], r["sign_main"])
+
+
+def test_refresh_over_landed_documents(spark, sf001):
+    got = jobs.refresh_landed_documents(spark, sf001, database="landed_documents")
+    assert spark_rows(got) == spark_rows(jobs.build_ride_stats(spark, sf001, database="landed_documents_check"))
