@@ -16,6 +16,9 @@ from ridetime.llm.samples import held_out
 from ridetime.llm.storage import stored
 from ridetime.sources.tables import read_table
 
+#: Shingle similarity from which edited copies count as one document in training data.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language is one of those the labelled ones have."""
@@ -25,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return minhash.one_of_each(docs)
+    return minhash.one_of_each(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

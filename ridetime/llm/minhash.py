@@ -3,12 +3,13 @@
 Two documents are linked when the Jaccard similarity of their sets of
 five-word shingles reaches a threshold. Candidates come from hash tables whose
 keys are pairs (one half from each of two small collections of MinHashes), so
-8 + 8 halves serve 64 tables. Every link is confirmed on the full sets.
+12 + 12 halves serve 144 tables. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from ridetime.llm.text_bytes import BYTE_CODES, LOWER, Block, blocks, mixed, pre
 from ridetime.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Similarity from which documents are linked, unless the caller names another.
 THRESHOLD_PERCENT = 85
-HALVES = 8
+#: At a similarity of 0.8, 12 halves of 3 hashes miss 4 pairs in 10,000.
+HALVES = 12
 HASHES_PER_HALF = 3
 #: Documents compared at once; larger candidate groups are compared in pairs of blocks.
 GROUP_BLOCK = 1000
@@ -92,13 +95,13 @@ def signatures(documents: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
+def _candidate_groups(sets: DataFrame, threshold_percent: int) -> DataFrame:
     """(row, hub): each distinct set that shares a table key with another,
     under the smallest set of that key. Two sets that share a key share a hub.
 
     Sets too small for any other set to reach the threshold are left out.
     """
-    least = next(n for n in range(1, 1000) if 100 * n >= THRESHOLD_PERCENT * (n + 1))
+    least = next(n for n in range(1, 1000) if 100 * n >= threshold_percent * (n + 1))
     keys = (
         sets.where(F.col("n_shingles") >= least)
         .select("row", F.posexplode(F.slice("halves", 1, HALVES)).alias("i", "left"), "halves")
@@ -131,7 +134,7 @@ def in_block_pairs(members: DataFrame, group: str, item: str, size: int) -> Data
     )
 
 
-def _local_links(rows: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+def _local_links(rows: np.ndarray, sets: list[np.ndarray], threshold_percent: int) -> Iterator[tuple[int, int]]:
     """Links (row, smallest row) that connect whatever the threshold connects
     within one group."""
     sizes = np.array([len(s) for s in sets])
@@ -151,7 +154,7 @@ def _local_links(rows: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int
         member[owners[a:b], column[a:b] - first] = 1
         shared += member @ member.T
     shared = shared.astype(np.int64)
-    linked = 100 * shared >= THRESHOLD_PERCENT * (sizes[:, None] + sizes - shared)
+    linked = 100 * shared >= threshold_percent * (sizes[:, None] + sizes - shared)
     waiting = np.ones(len(sets), bool)
     for start in np.argsort(rows, kind="stable"):
         reached = np.zeros(len(sets), bool)
@@ -165,11 +168,11 @@ def _local_links(rows: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int
                 yield int(rows[x]), int(rows[start])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], threshold_percent: int) -> Iterator[pa.RecordBatch]:
     """Links of consecutive groups; rows arrive sorted by task."""
 
     def links(group: dict[int, np.ndarray]) -> pa.RecordBatch:
-        found = list(_local_links(np.array(list(group)), list(group.values()))) if len(group) > 1 else []
+        found = list(_local_links(np.array(list(group)), list(group.values()), threshold_percent)) if len(group) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     current, group = None, {}
@@ -184,8 +187,9 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links(group)
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Near-duplicate groups of ``documents`` (doc_id, text, any others).
+def near_duplicates(documents: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """Near-duplicate groups of ``documents`` (doc_id, text, any others), linked
+    from a Jaccard similarity of ``threshold_percent`` (80 or more) percent.
 
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case. Returns per row: doc_id, row (its content key), n_shingles,
@@ -209,14 +213,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             F.first("halves").alias("halves"),
         )
     )
-    groups = stored(in_block_pairs(_candidate_groups(sets), "hub", "row", GROUP_BLOCK))
+    groups = stored(in_block_pairs(_candidate_groups(sets, threshold_percent), "hub", "row", GROUP_BLOCK))
     texts = documents.select(row_key("doc_id", "text").alias("row"), "text")
     links = (
         texts.join(groups.hint("merge"), "row")
         .select("task", "row", "text")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(_confirmed, "a long, b long")
+        .mapInArrow(partial(_confirmed, threshold_percent=threshold_percent), "a long, b long")
     )
     component = connected_components(links)
     labelled = sets.join(component, sets.row == component.node, "left").select(
@@ -234,10 +238,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def one_of_each(documents: DataFrame) -> DataFrame:
+def one_of_each(documents: DataFrame, threshold_percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with
     the smallest doc_id. Fully repeated rows count once; all columns stay."""
-    kept = near_duplicates(documents).where("kept").groupBy("component").agg(F.min("row").alias("_row")).select("_row")
+    kept = near_duplicates(documents, threshold_percent).where("kept").groupBy("component").agg(F.min("row").alias("_row")).select("_row")
     rows = documents.withColumn("_row", row_key("doc_id", "text"))
     return rows.join(stored(kept).hint("merge"), "_row").dropDuplicates(["_row"]).select(*documents.columns)
 
