@@ -148,9 +148,11 @@ def _covered(windows: np.ndarray) -> Iterator[tuple[int, int]]:
 def _order_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs (string, from, to) of groups that arrive sorted by task."""
     waiting: dict[bytes, list[tuple[int, int]]] = {}
+    held: set[int] = set()
     size = 0
 
     def flush() -> pa.RecordBatch:
+        nonlocal size
         texts = list(waiting)
         found = []
         for text, windows in zip(texts, repeated_windows(texts) if texts else []):
@@ -158,27 +160,37 @@ def _order_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             runs = [(0, len(text))] if len(owners) > 1 else list(_covered(windows))
             found += [(string, start + a, start + b) for string, start in owners for a, b in runs]
         waiting.clear()
+        held.clear()
+        size = 0
         return pa.RecordBatch.from_arrays(
             [pa.array([x[0] for x in found], pa.int64()), *(pa.array([x[i] for x in found], pa.int32()) for i in (1, 2))],
             ["string", "from", "to"],
         )
 
+    def finish(group: dict[int, tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
+        """Let a whole task wait. A string goes to several tasks when its anchor
+        is common; two of them in one order would match it with itself."""
+        nonlocal size
+        shared = _worth_ordering(group)
+        strings = {string for owners in shared.values() for string, _ in owners}
+        if not held.isdisjoint(strings):
+            yield flush()
+        held.update(strings)
+        size += sum(map(len, shared))
+        for part, owners in shared.items():
+            waiting.setdefault(part, []).extend(owners)
+        if size > ORDER_BYTES:
+            yield flush()
+
     current, group = None, {}
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("task", "string", "anchor_at", "text"))
         for task, string, anchor_at, text in zip(*columns):
             if task != current:
-                shared = _worth_ordering(group)
-                size += sum(map(len, shared))
-                for part, owners in shared.items():
-                    waiting.setdefault(part, []).extend(owners)
+                yield from finish(group)
                 current, group = task, {}
-                if size > ORDER_BYTES:
-                    yield flush()
-                    size = 0
             group[string] = (text, anchor_at)
-    for part, owners in _worth_ordering(group).items():
-        waiting.setdefault(part, []).extend(owners)
+    yield from finish(group)
     yield flush()
 
 
