@@ -4,6 +4,8 @@ Every pair of neighbouring words of every document is joined by its hash to the
 places where it stands in license templates. Each hit votes for a diagonal
 (document place minus template place): an unchanged template puts all its votes
 on one diagonal, an edited one spreads them over neighbours, which are merged.
+A merged span counts by the different template places it hits, so repeated words
+do not stand in for missing ones.
 Everything runs on Spark's own functions.
 """
 
@@ -25,6 +27,7 @@ PHRASES = [
 ]
 
 #: First sentences of common license notices, which may be edited: text, label.
+#: Each has at most 64 word pairs, one bit for each.
 NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
     ("licensed under the apache license version 2 0 you may not use this file except in compliance", "apache"),
@@ -74,7 +77,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     votes = (
         pairs.join(F.broadcast(template_places(documents.sparkSession)), "pair", "left")
         .groupBy("document", "doc_id", "n_words", "template", "label", "exact", "pairs", (F.col("at") - F.col("template_at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"))
+        .agg(F.expr("bit_or(shiftleft(1L, template_at))").alias("hit"))
     )
     neighbours = Window.partitionBy("document", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(neighbours) > F.when(F.col("exact"), 0).otherwise(MERGED_GAP)
@@ -82,7 +85,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(neighbours))
         .groupBy("document", "doc_id", "n_words", "template", "label", "exact", "pairs", "span")
-        .agg(F.min("diagonal").cast("long").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.col("pairs")).alias("coverage"))
+        .agg(F.min("diagonal").cast("long").alias("start"), (F.bit_count(F.bit_or("hit")) / F.col("pairs")).alias("coverage"))
     )
     phrase = F.col("exact") & (F.col("coverage") == 1)
     notice = ~F.col("exact") & (F.col("coverage") >= LEAST_COVERAGE)
