@@ -8,19 +8,20 @@ kept with probabilities proportional to those factors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetime.llm.samples import bounded_sample
 from ridetime.llm.storage import row_key, stored
-from ridetime.llm.text_bytes import BYTE_CODES, LOWER, Block, blocks, prefix_sums, runs, span_hashes
+from ridetime.llm.text_bytes import BYTE_CODES, LOWER, blocks, prefix_sums, runs, span_hashes
 from ridetime.sources.tables import read_table
 
 TOPICS = 8
-#: Documents that the topics are learned from.
-TOPIC_DOCUMENTS = 4000
+#: Most passes over all documents in which topics are learned.
+TOPIC_ROUNDS = 15
 #: Targets are shares to this power, scaled to 1: below 1, small sources, languages and topics gain.
 FLATTENING = 0.7
 #: Share of all tokens to keep.
@@ -32,66 +33,128 @@ ROUNDS = 40
 LANGUAGES = 200
 
 _BUCKETS = 1 << 12
+_UNIT = 1 << 24
+_WORDS = pa.struct({"tokens": pa.int64(), "buckets": pa.binary(), "counts": pa.binary()})
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FOLDED = BYTE_CODES[LOWER]
 
 
-def _word_profiles(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of damped hashed word counts, and the number of words."""
-    starts, ends, bounds = runs(block.data, block.offsets, ~_SPACE)
-    buckets = (span_hashes(prefix_sums(block.data, _FOLDED), starts, ends) >> np.uint64(52)).astype(np.int64)
-    profiles = np.stack([np.bincount(buckets[a:b], minlength=_BUCKETS) for a, b in zip(bounds[:-1], bounds[1:])])
-    profiles = np.sqrt(profiles).astype(np.float32)
-    return profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1), np.diff(bounds)
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """Number of words of each text, and its distinct hashed words (16 bits
+    each) with their counts (32 bits each)."""
+    found = [pa.array([], _WORDS)]
+    for block in blocks(texts):
+        starts, ends, bounds = runs(block.data, block.offsets, ~_SPACE)
+        buckets = (span_hashes(prefix_sums(block.data, _FOLDED), starts, ends) >> np.uint64(52)).astype(np.int64)
+        n = len(bounds) - 1
+        keys, counts = np.unique(np.repeat(np.arange(n), np.diff(bounds)) * _BUCKETS + buckets, return_counts=True)
+        edges = np.searchsorted(keys, np.arange(n + 1) * _BUCKETS)
+        packed = [
+            pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((edges * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
+            for x in ((keys % _BUCKETS).astype("<u2"), counts.astype("<u4"))
+        ]
+        found.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds), pa.int64()), *packed], fields=list(_WORDS)))
+    return pa.concat_arrays(found)
+
+
+def with_words(documents: DataFrame) -> DataFrame:
+    """Add _words to ``documents``: what topics and shares need of each text."""
+    return documents.withColumn("_words", F.arrow_udf(_word_counts, "struct<tokens long, buckets binary, counts binary>")("text"))
+
+
+def _unpacked(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a binary column, and where each row's begin and end."""
+    wide = column.cast(pa.large_binary())
+    _, ends, body = wide.buffers()
+    offsets = np.frombuffer(ends, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    size = np.dtype(kind).itemsize
+    if offsets[-1] == offsets[0]:
+        return np.zeros(0, kind), np.zeros(len(offsets), np.int64)
+    return np.frombuffer(body, kind, (offsets[-1] - offsets[0]) // size, offsets[0]), (offsets - offsets[0]) // size
+
 
+def _profiles(buckets: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Unit vectors of damped word counts, some texts at a time: the buckets
+    with words, their weights, and where each text's begin and end."""
+    for first in range(0, len(buckets), 256):
+        places, edges = _unpacked(buckets.slice(first, 256), "<u2")
+        held, _ = _unpacked(counts.slice(first, 256), "<u4")
+        words = np.diff(np.r_[0, np.cumsum(held, dtype=np.int64)][edges])
+        yield places.astype(np.int64), np.sqrt(held / np.repeat(words, np.diff(edges))).astype(np.float32), edges
 
-def learn_topics(documents: DataFrame, topics: int = TOPICS, sample: int = TOPIC_DOCUMENTS) -> np.ndarray:
-    """Topic centres: spherical k-means over the words of about ``sample``
-    documents, chosen by a hash of doc_id."""
-    rows = documents.where("text is not null").select("doc_id", "text", F.lit(0).alias("all"))
-    texts = bounded_sample(rows, "all", sample).select("text")
 
-    def profile(batches):
+def _nearest(places: np.ndarray, weights: np.ndarray, edges: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The topic of each text: the last row of ``centres`` is taken off the scores."""
+    scores = np.repeat(-centres[_BUCKETS:], len(edges) - 1, axis=0)
+    filled = np.flatnonzero(np.diff(edges))
+    if len(filled):
+        scores[filled] += np.add.reduceat(centres[places] * weights[:, None], edges[filled], axis=0)
+    return scores.argmax(axis=1)
+
+
+def _topic_sums(words: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each topic, the sum of the profiles nearest to it and, in the last
+    column, their number. Whole units are added, so order does not matter."""
+    shared = words.sparkSession.sparkContext.broadcast(centres)
+    shape = (centres.shape[1], _BUCKETS + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
         for batch in batches:
-            found = [p for block in blocks(batch.column("text")) for p in _word_profiles(block)[0].astype(np.float16)]
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in found], pa.binary())], ["profile"])
-
-    found = texts.mapInArrow(profile, "profile binary").toArrow()["profile"].to_pylist()
-    if not found:
-        return np.zeros((1, _BUCKETS), np.float32)
-    points = np.frombuffer(b"".join(sorted(found)), np.float16).reshape(-1, _BUCKETS).astype(np.float32)
-    points -= (mean := points.mean(axis=0))
-    centres = points[np.random.default_rng(0).choice(len(points), min(topics, len(points)), replace=False)]
-    for _ in range(15):
-        nearest = (points @ centres.T).argmax(axis=1)
-        centres = np.stack([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
+            for places, weights, edges in _profiles(batch.column("buckets"), batch.column("counts")):
+                topic = _nearest(places, weights, edges, shared.value)
+                cells = np.repeat(topic, np.diff(edges)) * shape[1] + places
+                sums += np.bincount(cells, np.rint(weights * _UNIT), sums.size).reshape(shape)
+                sums[:, _BUCKETS] += np.bincount(topic, minlength=shape[0])
+        cells = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(sums.ravel()[cells].astype(np.int64))], ["cell", "units"])
+
+    found = words.mapInArrow(add_up, "cell long, units long").groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+    sums = np.zeros(shape)
+    sums.ravel()[found["cell"].to_numpy()] = found["units"].to_numpy()
+    sums[:, :_BUCKETS] /= _UNIT
+    return sums
+
+
+def learn_topics(rows: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Topic centres: spherical k-means over the words of all ``rows`` (of
+    ``with_words``). Each round is one pass in Spark that returns one sum for
+    each topic. It starts from different texts chosen by a hash."""
+    words = rows.where("_words.tokens > 0").select("_words.buckets", "_words.counts")
+    keyed = words.withColumn("key", F.xxhash64("buckets", "counts"))
+    keys = [r["key"] for r in keyed.select("key").distinct().orderBy("key").limit(topics).collect()]
+    if not keys:
+        return np.zeros((_BUCKETS + 1, 1), np.float32)
+    total = _topic_sums(words, np.zeros((_BUCKETS + 1, 1), np.float32))[0]
+    mean = total[:_BUCKETS] / total[_BUCKETS]
+    first = keyed.where(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").toArrow().combine_chunks()
+    centres = np.zeros((len(first), _BUCKETS))
+    for places, weights, edges in _profiles(*(first[c].combine_chunks() for c in ("buckets", "counts"))):
+        centres[np.repeat(np.arange(len(first)), np.diff(edges)), places] = weights
+    centres -= mean
+    before = None
+    for _ in range(TOPIC_ROUNDS):
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    # The common mean is taken off the scores instead of every profile.
-    return np.concatenate([centres, (centres @ mean)[:, None]], axis=1).astype(np.float32)
-
-
-def with_topics(documents: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add _topic and _tokens (words) to ``documents``, from whole texts."""
-    centres = documents.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("struct<topic int, tokens long>")
-    def assign(texts: pa.Array) -> pa.Array:
-        topics, tokens = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for block in blocks(texts):
-            profiles, words = _word_profiles(block)
-            scores = profiles @ centres.value[:, :_BUCKETS].T
-            if centres.value.shape[1] > _BUCKETS:
-                scores = scores - centres.value[:, _BUCKETS]
-            topics.append(scores.argmax(axis=1).astype(np.int32))
-            tokens.append(words)
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(topics)), pa.array(np.concatenate(tokens))], ["topic", "tokens"])
+        # The common mean is taken off the scores instead of every profile.
+        scored = np.concatenate([centres, (centres @ mean)[:, None]], axis=1).T.astype(np.float32)
+        sums = _topic_sums(words, scored)
+        if before is not None and np.array_equal(sums, before):
+            break
+        before, n = sums, sums[:, _BUCKETS:]
+        centres = np.where(n > 0, sums[:, :_BUCKETS] / np.maximum(n, 1) - mean, centres)
+    return scored
 
-    return (
-        documents.withColumn("_assigned", assign("text"))
-        .withColumn("_topic", F.col("_assigned.topic"))
-        .withColumn("_tokens", F.col("_assigned.tokens"))
-        .drop("_assigned")
-    )
+
+def with_topics(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Replace _words in ``rows`` by _topic and _tokens."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("int")
+    def nearest(buckets: pa.Array, counts: pa.Array) -> pa.Array:
+        found = [_nearest(*profiles, shared.value) for profiles in _profiles(buckets, counts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *found]), pa.int32())
+
+    return rows.withColumn("_topic", nearest("_words.buckets", "_words.counts")).withColumn("_tokens", F.col("_words.tokens")).drop("_words")
 
 
 def _targets(tokens: np.ndarray, flattening: float) -> np.ndarray:
@@ -179,7 +242,18 @@ def mix_documents(documents: DataFrame, flattening: float = FLATTENING, keep: fl
     weight in any share and are always sampled. All columns stay, except
     earlier ones of the four names. An empty table stays empty.
     """
-    documents = documents.drop("topic", "tokens", "probability", "sampled")
+    return _mixed(_measured(documents.drop("topic", "tokens", "probability", "sampled")), flattening, keep)
+
+
+def _measured(documents: DataFrame) -> DataFrame:
+    """Add all that mixing needs of the texts: _words and _draw, from 0 to 1."""
+    draw = F.pmod(F.xxhash64(row_key("doc_id", "text"), F.lit(29)), F.lit(1 << 40)) / float(1 << 40)
+    return with_words(documents).withColumn("_draw", draw)
+
+
+def _mixed(documents: DataFrame, flattening: float = FLATTENING, keep: float = KEEP) -> DataFrame:
+    """``mix_documents`` for measured documents, which need no text any more."""
+    documents = stored(documents)
     known = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     lang = F.when(F.col("lang").isin([r["lang"] for r in known if r["lang"] is not None]), F.col("lang")).otherwise("")
     rows = with_topics(documents, learn_topics(documents)).withColumn("_source", F.coalesce("source", F.lit(""))).withColumn("_lang", lang)
@@ -187,17 +261,16 @@ def mix_documents(documents: DataFrame, flattening: float = FLATTENING, keep: fl
     chances = rake(tokens, flattening, keep).select(
         F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), "probability"
     )
-    draw = F.pmod(F.xxhash64(row_key("doc_id", "text"), F.lit(29)), F.lit(1 << 40)) / float(1 << 40)
     return (
         rows.join(chances, ["_source", "_lang", "_topic"], "left")
         .withColumn("probability", F.when(F.col("_tokens") > 0, F.col("probability")).otherwise(1.0))
-        .withColumn("sampled", draw < F.col("probability"))
+        .withColumn("sampled", F.col("_draw") < F.col("probability"))
         .withColumnsRenamed({"_topic": "topic", "_tokens": "tokens"})
-        .drop("_source", "_lang")
+        .drop("_source", "_lang", "_draw")
     )
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Topic, probability and sampling decision of every document of the folder."""
     documents = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
-    return mix_documents(documents).drop("text")
+    return _mixed(_measured(documents).drop("text"))
