@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetime.llm.packing import default_tokenizer_file
 from ridetime.llm.storage import row_key, stored
 from ridetime.llm.text_bytes import BYTE_CODES, LOWER, blocks, prefix_sums, runs, span_hashes
+from ridetime.llm.tokens import WordTokenizer, word_tokenizer
 from ridetime.sources.tables import read_table
 
 TOPICS = 8
@@ -39,8 +41,8 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FOLDED = BYTE_CODES[LOWER]
 
 
-def _word_counts(texts: pa.Array) -> pa.Array:
-    """Number of words of each text, and its distinct hashed words (16 bits
+def _word_counts(texts: pa.Array, tokenizer: WordTokenizer) -> pa.Array:
+    """Number of tokens of each text, and its distinct hashed words (16 bits
     each) with their counts (32 bits each)."""
     found = [pa.array([], _WORDS)]
     for block in blocks(texts):
@@ -49,17 +51,26 @@ def _word_counts(texts: pa.Array) -> pa.Array:
         n = len(bounds) - 1
         keys, counts = np.unique(np.repeat(np.arange(n), np.diff(bounds)) * _BUCKETS + buckets, return_counts=True)
         edges = np.searchsorted(keys, np.arange(n + 1) * _BUCKETS)
+        tokens = [len(tokenizer.encode(text.as_py() or "")) for text in texts.slice(block.first, n)]
         packed = [
             pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((edges * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
             for x in ((keys % _BUCKETS).astype("<u2"), counts.astype("<u4"))
         ]
-        found.append(pa.StructArray.from_arrays([pa.array(np.diff(bounds), pa.int64()), *packed], fields=list(_WORDS)))
+        found.append(pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), *packed], fields=list(_WORDS)))
     return pa.concat_arrays(found)
 
 
-def with_words(documents: DataFrame) -> DataFrame:
-    """Add _words to ``documents``: what topics and shares need of each text."""
-    return documents.withColumn("_words", F.arrow_udf(_word_counts, "struct<tokens long, buckets binary, counts binary>")("text"))
+def with_words(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Add _words to ``documents``: what topics and shares need of each text.
+    Tokens are those of packing, by its tokenizer unless another is named."""
+    with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as file:
+        definition = documents.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("struct<tokens long, buckets binary, counts binary>")
+    def measure(texts: pa.Array) -> pa.Array:
+        return _word_counts(texts, word_tokenizer(definition.value))
+
+    return documents.withColumn("_words", measure("text"))
 
 
 def _unpacked(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +131,7 @@ def learn_topics(rows: DataFrame, topics: int = TOPICS) -> np.ndarray:
     """Topic centres: spherical k-means over the words of all ``rows`` (of
     ``with_words``). Each round is one pass in Spark that returns one sum for
     each topic. It starts from different texts chosen by a hash."""
-    words = rows.where("_words.tokens > 0").select("_words.buckets", "_words.counts")
+    words = rows.where("length(_words.buckets) > 0").select("_words.buckets", "_words.counts")
     keyed = words.withColumn("key", F.xxhash64("buckets", "counts"))
     keys = [r["key"] for r in keyed.select("key").distinct().orderBy("key").limit(topics).collect()]
     if not keys:
@@ -238,7 +249,7 @@ def mix_documents(documents: DataFrame, flattening: float = FLATTENING, keep: fl
 
     ``documents`` has doc_id, text, source and lang. sampled is drawn by a hash
     of the row, so repeated rows and repeated runs agree. Null sources and
-    languages each form a value of their own. Texts without words have no
+    languages each form a value of their own. Texts without tokens have no
     weight in any share and are always sampled. All columns stay, except
     earlier ones of the four names. An empty table stays empty.
     """

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from ridetime.llm import mixing
+from ridetime.llm import mixing, packing
 
 
 def test_topics_are_learned_from_every_document(spark):
@@ -14,3 +15,12 @@ def test_topics_are_learned_from_every_document(spark):
     centres = mixing.learn_topics(words)
     assert centres.shape[1] == 8
     assert set(np.flatnonzero(centres[:-1].any(axis=1)).tolist()) == used
+
+
+def test_documents_weigh_as_many_tokens_as_packing_places(spark):
+    texts = ["The quick brown fox", "desafortunadamente extraordinariamente\tincomprensible", "没有空格的文字也有很多词", " \n", "", None]
+    documents = spark.createDataFrame([(i, t, "a", "x") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    want = {i: len(tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.tokens for r in mixing.mix_documents(documents).collect()} == want
+    assert want[2] > 3
