@@ -61,6 +61,13 @@ def fingerprint(paths: set[str]) -> str:
 
 
 MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS}
+_KNOWN = {path for paths, _ in LAYOUTS for path in paths}
+
+
+def _told(paths: set[str]) -> set[str]:
+    """``paths`` without fields that no layout has, such as a record's id. What
+    lies inside a layout's field stays, so no part of a turn is passed over."""
+    return {path for path in paths if any(path == k or path.startswith((f"{k}.", f"{k}[]")) for k in _KNOWN)}
 
 
 def schema_paths(schema: T.DataType, at: str = "") -> set[str]:
@@ -85,7 +92,7 @@ def _text(value: Any) -> str:
 
 def record_turns(record: Any) -> list[dict[str, str]] | None:
     """Turns of a parsed JSON record; None if no mapping fits it."""
-    mapping = MAPPINGS.get(fingerprint(record_paths(record)))
+    mapping = MAPPINGS.get(fingerprint(_told(record_paths(record))))
     if mapping is None:
         return None
     turns = []
