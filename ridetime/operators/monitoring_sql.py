@@ -212,3 +212,57 @@ SELECT collector, minute + INTERVAL 1 MINUTE AS gap_start, next_minute - INTERVA
        ((epoch(next_minute) - epoch(minute)) / 60 - 1)::BIGINT AS missed_minutes
 FROM n WHERE next_minute > minute + INTERVAL 1 MINUTE
 """
+
+MISSED_MINUTES_DAILY_SQL = f"""
+WITH gaps AS ({COLLECTION_GAPS_SQL}),
+minutes AS (
+    SELECT collector, gap_start, UNNEST(generate_series(gap_start, gap_end, INTERVAL 1 MINUTE)) AS minute FROM gaps
+),
+per_gap AS (
+    SELECT collector, minute::DATE AS gap_date, gap_start, count(*) AS n FROM minutes GROUP BY ALL
+)
+SELECT collector, gap_date, sum(n)::BIGINT AS missed_minutes, max(n) AS longest_gap_minutes
+FROM per_gap GROUP BY collector, gap_date
+"""
+
+LISTINGS_CTE = """
+objects AS (
+    SELECT substr(object_key, 15) AS path, size_bytes FROM bucket_objects WHERE starts_with(object_key, 'raw/positions/')
+),
+compared AS (
+    SELECT coalesce(o.path, l.file_path) AS path, o.size_bytes AS source_bytes, l.size_bytes AS landed_bytes
+    FROM objects o FULL JOIN landing_files l ON o.path = l.file_path
+)"""
+
+RECONCILED_LANDING_SQL = (
+    "WITH"
+    + LISTINGS_CTE
+    + """
+SELECT split_part(path, '/', 1) AS collector,
+       TRY_CAST(nullif(regexp_extract(path, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS dt,
+       count(landed_bytes) AS landed_files, coalesce(sum(landed_bytes), 0)::BIGINT AS landed_bytes,
+       count(*) FILTER (WHERE landed_bytes IS NULL) AS missing_files,
+       count(*) FILTER (WHERE source_bytes <> landed_bytes) AS different_files,
+       count(*) FILTER (WHERE source_bytes IS NULL) AS landed_only_files
+FROM compared GROUP BY 1, 2
+"""
+)
+
+SIZE_DIFFERENCES_SQL = "WITH" + LISTINGS_CTE + "\nSELECT path, source_bytes, landed_bytes FROM compared WHERE source_bytes <> landed_bytes"
+
+INGEST_LOG_SQL = (
+    "WITH"
+    + LANDED_CTE
+    + """,
+taken AS (
+    SELECT (SELECT r.run_id FROM bronze_runs r WHERE r.status = 'SUCCESS' AND r.started_at >= l.modified_at
+            ORDER BY r.started_at, r.run_id LIMIT 1) AS run_id,
+           TRY_CAST(l.run_at AS TIMESTAMPTZ)::TIMESTAMP AS run_at
+    FROM landed l
+)
+SELECT r.run_id, r.started_at::TIMESTAMP AS started_at, r.status, count(t.run_id) AS files, count(t.run_id) AS rows,
+       min(t.run_at) AS oldest_run_at, max(t.run_at) AS newest_run_at
+FROM bronze_runs r LEFT JOIN taken t ON t.run_id = r.run_id
+GROUP BY r.run_id, r.started_at, r.status
+"""
+)

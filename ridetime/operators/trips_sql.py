@@ -186,3 +186,62 @@ SELECT zone || '_to_' || next_zone AS trip, count(*) AS zone_changes,
 FROM changes GROUP BY 1
 """
 )
+
+ESTIMATE_BACKTEST_SQL = (
+    "WITH"
+    + BUCKETED_CTE
+    + """,
+history AS (
+    SELECT r.trip, r.day_type, r.hour_local, r.line, r.direction, r.vehicle, r.departed_at, r.ride_minutes, h.ride_minutes AS known,
+           row_number() OVER (PARTITION BY r.trip, r.day_type, r.hour_local, r.rn ORDER BY h.ride_minutes) AS place,
+           count(*) OVER (PARTITION BY r.trip, r.day_type, r.hour_local, r.rn) AS size
+    FROM bucketed r JOIN bucketed h
+      ON h.trip = r.trip AND h.day_type = r.day_type AND h.hour_local = r.hour_local AND h.arrived_at <= r.departed_at
+),
+judged AS (
+    SELECT trip, day_type, hour_local, ride_minutes,
+           min(known) FILTER (WHERE place = ceil(0.5 * size)) AS typical,
+           min(known) FILTER (WHERE place = ceil(0.9 * size)) AS bad
+    FROM history GROUP BY trip, day_type, hour_local, line, direction, vehicle, departed_at, ride_minutes
+),
+errors AS (
+    SELECT trip, day_type, hour_local, count(*) AS judged_trips, avg(abs(ride_minutes - typical)) AS mean_abs_error_minutes,
+           avg((ride_minutes <= bad)::INTEGER) AS within_bad_share
+    FROM judged GROUP BY trip, day_type, hour_local
+)
+SELECT trip, day_type, hour_local, s.trips, coalesce(judged_trips, 0) AS judged_trips, mean_abs_error_minutes, within_bad_share
+FROM stats s LEFT JOIN errors USING (trip, day_type, hour_local)
+"""
+)
+
+LIVE_ARRIVALS_SQL = (
+    "WITH"
+    + BUCKETED_CTE
+    + """,
+now AS (
+    SELECT max(run_at) AS as_of FROM silver
+),
+last_seen AS (
+    SELECT line, direction, vehicle, max(position_at) AS seen_at,
+           max(position_at) FILTER (WHERE zone IS NOT NULL) AS left_at,
+           arg_max(zone, position_at) FILTER (WHERE zone IS NOT NULL) AS origin
+    FROM zoned GROUP BY line, direction, vehicle
+),
+moving AS (
+    SELECT *, timezone('America/Sao_Paulo', left_at::TIMESTAMPTZ)::TIMESTAMP AS left_local
+    FROM last_seen, now
+    WHERE seen_at > left_at AND seen_at >= as_of - INTERVAL 5 MINUTE AND left_at >= as_of - INTERVAL 120 MINUTE
+),
+known AS (
+    SELECT DISTINCT line, direction, zone AS origin, zone || '_to_' || next_zone AS trip
+    FROM changes WHERE gap_seconds BETWEEN 300 AND 7200
+)
+SELECT m.line, m.direction, m.vehicle, k.trip, m.left_at,
+       m.left_at + to_microseconds((s.p50_minutes * 60000000)::BIGINT) AS expected_at,
+       m.left_at + to_microseconds((s.p90_minutes * 60000000)::BIGINT) AS bad_day_at
+FROM moving m
+JOIN known k ON k.line IS NOT DISTINCT FROM m.line AND k.direction IS NOT DISTINCT FROM m.direction AND k.origin = m.origin
+LEFT JOIN stats s ON s.trip = k.trip AND s.hour_local = hour(m.left_local)
+     AND s.day_type = CASE WHEN isodow(m.left_local) IN (6, 7) THEN 'weekend' ELSE 'weekday' END
+"""
+)

@@ -8,18 +8,20 @@ as a named table in ``database``.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
-from ridetime.operators import cleaning, fleet, landing, monitoring, registry, snapshots, stats, trips, visits, zones
+from ridetime.functions import parse_instant
+from ridetime.operators import backtest, cleaning, fleet, landing, live, monitoring, registry, snapshots, stats, trips, visits, zones
 from ridetime.plans import incremental, layers, refresh
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import state_folder, use_utc
-from ridetime.sources.catalog import ensure_database, fresh_table, qualified
+from ridetime.sources.catalog import ensure_database, fresh_table, qualified, replace_table
 from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
 from ridetime.sources.scratch import materialise
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table, table_path
@@ -192,6 +194,30 @@ def trips_by_line(spark: SparkSession, tables: str) -> DataFrame:
     return stats.trips_by_line(_trips(spark, tables))
 
 
+def estimate_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the p50 and p90 known at each ride's departure predicted it."""
+    _start(spark)
+    return backtest.estimate_backtest(materialise(_trips(spark, tables)))
+
+
+def live_arrivals(spark: SparkSession, tables: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Buses between zones at ``as_of`` and their typical and bad-day arrivals.
+
+    Only runs up to ``as_of`` are known to the answer, its statistics
+    included, so a past instant shows what was published then. The default is
+    the latest run that gave a valid reading.
+    """
+    _start(spark)
+    landed = landed_snapshots(spark, tables)
+    if as_of is not None:
+        landed = landed.where(parse_instant("run_at") <= F.lit(as_of))
+    silver = materialise(cleaning.clean_positions(landed))
+    latest = silver.agg(F.max("run_at")).first()[0]
+    # Without readings there is nothing under way at any instant.
+    now = incremental.utc_time(as_of or latest or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc))
+    return live.live_arrivals(materialise(zones.tag_zones(silver, _zones(spark, tables))), now)
+
+
 # --- registry ---------------------------------------------------------------
 
 
@@ -347,6 +373,32 @@ def collection_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return landing.collection_gaps(_objects(spark, tables), landed_snapshots(spark, tables))
 
 
+def collection_gap_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Missed collection minutes and longest gap per collector and UTC date."""
+    _start(spark)
+    return landing.missed_minutes_daily(landing.collection_gaps(_objects(spark, tables), landed_snapshots(spark, tables)))
+
+
+def reconcile_landing(spark: SparkSession, tables: str, prefix: str = RAW_PREFIX, database: str = DATABASE) -> DataFrame:
+    """Landed volume, missing objects and differing copies per collector and
+    date. The paths whose sizes differ go to the table ``landing_differences``,
+    for copying them again."""
+    _start(spark)
+    ensure_database(spark, database)
+    compared = materialise(landing.compare_listings(_objects(spark, tables), read_table(spark, tables, "landing_files"), prefix))
+    listed = replace_table(
+        landing.size_differences(compared), qualified(database, "landing_differences"), "Landed copies whose size differs from the source."
+    )
+    _log.info("landed copies that differ in size: %d", listed.count())
+    return landing.reconcile_landing(compared)
+
+
+def bronze_ingest_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and rows appended by each run of the bronze job."""
+    _start(spark)
+    return landing.ingest_log(read_table(spark, tables, "bronze_runs"), landed_snapshots(spark, tables))
+
+
 # --- readings and fleet --------------------------------------------------------
 
 

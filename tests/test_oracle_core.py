@@ -27,6 +27,8 @@ CASES = [
     ("slow_trips", trips_sql.SLOW_TRIPS_SQL),
     ("trips_by_line", trips_sql.TRIPS_BY_LINE_SQL),
     ("trip_funnel", trips_sql.TRIP_FUNNEL_SQL),
+    ("estimate_backtest", trips_sql.ESTIMATE_BACKTEST_SQL),
+    ("live_arrivals", trips_sql.LIVE_ARRIVALS_SQL),
 ]
 
 

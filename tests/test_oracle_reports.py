@@ -32,6 +32,9 @@ CASES = [
     ("raw_volume_daily", monitoring_sql.RAW_VOLUME_DAILY_SQL, False),
     ("late_files", monitoring_sql.LATE_FILES_SQL, False),
     ("collection_gaps", monitoring_sql.COLLECTION_GAPS_SQL, False),
+    ("collection_gap_daily", monitoring_sql.MISSED_MINUTES_DAILY_SQL, False),
+    ("reconcile_landing", monitoring_sql.RECONCILED_LANDING_SQL, False),
+    ("bronze_ingest_log", monitoring_sql.INGEST_LOG_SQL, False),
     ("reading_age_stats", fleet_sql.READING_AGE_STATS_SQL, False),
     ("repeated_readings", fleet_sql.REPEATED_READINGS_SQL, False),
     ("hourly_active_vehicles", fleet_sql.HOURLY_ACTIVE_VEHICLES_SQL, False),
