@@ -1,8 +1,12 @@
 """Named Parquet tables in the session catalog.
 
-Each table lives at a fixed location inside its database's folder. A table
-whose files outlive the catalog entry (an in-memory catalog is rebuilt with
-every session) is registered again over its existing files rather than
+Each table lives inside its database's folder. A full rebuild is written beside
+the current version and takes its place when it is complete, so a rebuild that
+fails or is stopped leaves the old rows readable. Two folders take turns: a
+rebuild overwrites the version before the current one.
+
+A table whose files outlive the catalog entry (an in-memory catalog is rebuilt
+with every session) is registered again over its existing files rather than
 failing, so incremental state (bronze, stream-maintained layers) survives
 across sessions together with its checkpoint.
 """
@@ -47,6 +51,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
 
 
+def _versions(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The two folders that hold the table's versions in turn."""
+    location = table_location(spark, name)
+    return location, location + ".other"
+
+
+def _completed_at(spark: SparkSession, folder: str) -> int:
+    """When a version was complete (milliseconds); -1 for an unfinished one."""
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    fs = marker.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else -1
+
+
+def current_location(spark: SparkSession, name: str) -> str:
+    """Folder of the table's current version: the catalog's, or the one that
+    was completed last when the catalog no longer knows the table."""
+    if table_exists(spark, name):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        return described["data_type"]
+    return max(_versions(spark, name), key=lambda folder: _completed_at(spark, folder))
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(_check(name))
 
@@ -58,15 +85,26 @@ def _grouped(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str, comment: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild table ``name`` in full from ``df`` and set its comment."""
+    """Rebuild table ``name`` in full from ``df`` and set its comment.
+
+    The new version is written and registered under a name of its own; then it
+    takes the table's name. ``df`` may read the table that it replaces.
+    """
     spark = df.sparkSession
-    df = _grouped(df, partition_by)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
+    first, second = _versions(spark, _check(name))
+    in_use = current_location(spark, name).rstrip("/")
+    target = first if in_use.endswith(second.rsplit("/", 1)[-1]) or not path_exists(spark, in_use) else second
+    new = f"{name}__new"
+    spark.sql(f"DROP TABLE IF EXISTS {_check(new)}")
+    writer = _grouped(df, partition_by).write.mode("overwrite").format("parquet").option("path", target)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(_check(name))
-    set_comment(spark, name, comment)
-    return spark.table(name)
+    writer.saveAsTable(new)
+    set_comment(spark, new, comment)
+    # Both steps change the catalog only: the files stay where they are.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return fresh_table(spark, name)
 
 
 def set_comment(spark: SparkSession, name: str, comment: str) -> None:
@@ -84,7 +122,7 @@ def create_if_absent(spark: SparkSession, name: str, schema, partition_by: list[
     location, or create it empty."""
     if table_exists(spark, name):
         return
-    location = table_location(spark, name)
+    location = current_location(spark, name)
     if path_exists(spark, location):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         parts = ", ".join(f"`{c}`" for c in partition_by)
@@ -115,7 +153,16 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     spark = df.sparkSession
     cols = spark.table(_check(name)).columns
     partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    _grouped(df.select(*cols), partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    rows = _grouped(df.select(*cols), partition_by)
+    # A table insert takes the mode from the session only; an option of the
+    # writer would be ignored, and all other partitions lost.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(mode, before)
 
 
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
