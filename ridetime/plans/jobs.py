@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from ridetime.config import RAW_PREFIX
 from ridetime.functions import parse_instant
 from ridetime.operators import backtest, cleaning, fleet, landing, live, monitoring, registry, snapshots, stats, trips, visits, zones
-from ridetime.plans import incremental, layers, refresh
+from ridetime.plans import incremental, layers, refresh, reprocess
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import state_folder, use_utc
 from ridetime.sources.catalog import ensure_database, fresh_table, qualified, replace_table
-from ridetime.sources.files import list_files, stream_snapshots, stream_table_files
+from ridetime.sources.files import list_files, scan_snapshots, stream_snapshots, stream_table_files
 from ridetime.sources.scratch import materialise
 from ridetime.sources.tables import landed_only, landed_snapshots, read_table, table_path
 
@@ -632,3 +632,22 @@ def daily_refresh_from_landing(
         bucket_root=bucket_root,
         landing_root=landing_root,
     )
+
+
+def reprocess_landing_period(
+    spark: SparkSession, landing_root: str, zones_table: str, start: dt.datetime, end: dt.datetime, database: str = DATABASE
+) -> DataFrame:
+    """After a cleaning rule was mended: correct silver, trips and statistics
+    for readings with a GPS time in [start, end), from the raw files under
+    ``landing_root``. Only the folders of the hours concerned are read.
+    Returns the trips table."""
+    _start(spark)
+    ensure_database(spark, database)
+    names = {"silver": "silver_positions", "trips": "trips", "stats": "ride_time_stats"}
+    return reprocess.reprocess_period(
+        scan_snapshots(spark, landing_root, *reprocess.runs_of_period(start, end)),
+        zones.load_zones(spark.read.parquet(zones_table)),
+        {layer: qualified(database, name) for layer, name in names.items()},
+        start,
+        end,
+    )

@@ -11,6 +11,8 @@ from ridetime.operators import cleaning, trips, zones
 from ridetime.plans import incremental, jobs
 from ridetime.sources.catalog import ensure_database, fresh_table
 from ridetime.sources.tables import landed_snapshots, read_table
+from ridetime.streaming.jobs import refresh_after_readings
+from tests.builders import H, P, poll, snapshot, snapshots_df, ts, vehicle, zones_df
 from tests.oracle import spark_rows
 
 
@@ -88,3 +90,35 @@ def test_refresh_lock_is_exclusive_and_expires(spark, scratch):
     with single_run(spark, locks):
         pass
     assert os.path.exists(left)
+
+
+def ride(day: str, name: str, arrival: str, departure: str = "12:00:00"):
+    """Two runs of a made-up vehicle that rides from home to the park."""
+    stops = ((f"{day}T{departure}Z", H), (f"{day}T{arrival}Z", P))
+    return [
+        snapshot(at.replace("Z", "+00:00"), [poll([vehicle(p=name, ta=at, lat=lat, lon=lon)])], path=f"c/{name}/{at}.json.gz")
+        for at, (lat, lon) in stops
+    ]
+
+
+def test_late_readings_recompute_their_own_hours_only(spark):
+    ensure_database(spark, "late_test")
+    silver, stored, zs = "late_test.silver", "late_test.trips", zones_df(spark)
+    days = ["2023-01-05", "2023-06-01", "2024-01-05"]
+    first = [run for day in days for run in ride(day, "a", "12:40:00")]
+    # Readings of last year and of today: one splits a ride, one starts another.
+    late = [ride("2023-01-05", "a", "12:20:00", "12:10:00")[1], ride("2024-01-05", "a", "15:00:00", "14:30:00")[0], *ride("2024-01-05", "b", "13:30:00")]
+    for batch, touched in ((first, days), (late, ["2023-01-05", "2024-01-05"])):
+        got = refresh_after_readings(cleaning.valid_readings(snapshots_df(spark, batch)), silver, stored, zs)
+        assert sorted(map(str, got)) == touched
+    every = trips.detect_trips(cleaning.clean_positions(snapshots_df(spark, first + late)), zs)
+    assert spark_rows(fresh_table(spark, stored).select(*every.columns)) == spark_rows(every)
+    assert every.count() == 5
+
+
+def test_window_holds_rides_of_just_over_two_hours(spark):
+    """Ride times count whole seconds, so this one lasts 7,200 of them."""
+    runs = snapshots_df(spark, ride("2024-01-05", "a", "14:00:00.900000", "12:00:00.100000"))
+    silver, zs = cleaning.clean_positions(runs), zones_df(spark)
+    assert trips.detect_trips(silver, zs).count() == 1
+    assert incremental.trips_in_window(silver, zs, ts("2024-01-05T11:00:00Z"), ts("2024-01-05T12:00:00.500000Z")).count() == 1

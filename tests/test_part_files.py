@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ridetime.plans import jobs
+from ridetime.schemas import LANDED_SNAPSHOT
+from ridetime.sources.files import stream_table_files
 from ridetime.sources.tables import read_table
 from ridetime.streaming import jobs as streams
 from tests.oracle import spark_rows
@@ -35,3 +37,19 @@ def test_scheduled_run_equals_batch_also_after_a_second_drop(spark, part_files,
     late = read_table(spark, sf001, "snapshots").limit(50)
     late.selectExpr("concat('late/', file_path) file_path", "* except (file_path)").write.mode("append").parquet(f"{part_files}/snapshots.parquet")
     check()
+
+
+def test_files_of_deep_folders_are_streamed(spark, part_files):
+    """Drops may lie under date and hour folders; each is read once."""
+    folder = part_files + "_deep"
+    table = read_table(spark, part_files, "snapshots").select(*LANDED_SNAPSHOT.fieldNames())
+    parts = table.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for part, place in zip(parts, ("", "/c/dt=2024-01-05", "/c/dt=2024-01-05/hour=07/late")):
+        part.coalesce(1).write.parquet(f"{folder}{place}/snapshots.parquet")
+    read_table(spark, part_files, "zones").write.parquet(f"{folder}/c/zones.parquet")
+    query = (
+        stream_table_files(spark, folder, "snapshots", LANDED_SNAPSHOT)
+        .writeStream.format("memory").queryName("deep_files").option("checkpointLocation", f"{folder}_state").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.table("deep_files").count() == table.count() == spark.table("deep_files").distinct().count()
