@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetime.llm.samples import bounded_sample, held_out
+from ridetime.llm.storage import stored
 from ridetime.llm.text_bytes import BYTE_CODES, LOWER, Block, blocks, prefix_sums, runs, span_hashes
 from ridetime.sources.tables import read_table
 
@@ -183,6 +184,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     the documents that are not held out."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     labels = read_table(spark, tables, "labels").where("toxic is not null").select("doc_id", "toxic")
-    labels = labels.where(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train_toxicity_model(documents.join(labels, "doc_id"))
+    labels = labels.where(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic in (0, 1)")
+    # Chosen by id first: only the texts to learn from are fetched, and their number is bounded.
+    chosen = bounded_sample(labels, "toxic", TRAINING_DOCUMENTS)
+    model = train_toxicity_model(stored(documents.join(F.broadcast(chosen), "doc_id")))
     return score_toxicity(documents.select("doc_id", held_out("doc_id").alias("held_out"), "text"), model).drop("text")
