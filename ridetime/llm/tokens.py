@@ -2,41 +2,64 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids each Python worker remembers (about 150 bytes each).
+#: Words whose ids each Python worker remembers, and the longest of them in
+#: bytes: about 200 bytes each.
 REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 64
 
 
 class WordTokenizer:
     """Ids of texts under a tokenizer that drops white space.
 
-    Such a tokenizer treats the words between spaces independently, so a text
-    is encoded word by word and each recurring word only once.
+    Such a tokenizer treats the words between spaces independently, so each
+    recurring word is encoded only once, and a text's new words together.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {b"": b""}
+        rules = json.loads(definition)
+        # Where the tokenizer ignores case, words that differ in it share an
+        # entry; its control tokens are matched in the text as it is.
+        self.ignores_case = '"Lowercase"' in json.dumps(rules.get("normalizer"))
+        self.controls = [token["content"].lower().encode() for token in rules.get("added_tokens", [])]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+        data = text.encode()
+        if self.ignores_case:
+            lower = data.lower()
+            if not any(control in lower for control in self.controls):
+                data = lower
+        words = data.replace(b"\n", b" ").split(b" ")
         parts = list(map(self.known.get, words))
         if None in parts:
-            fresh = list({word for word, part in zip(words, parts) if part is None})
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            found = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(fresh, encoded)}
+            found = self._encoded([*{word for word, part in zip(words, parts) if part is None}])
             parts = [found[word] if part is None else part for word, part in zip(words, parts)]
             if len(self.known) < REMEMBERED_WORDS:
-                self.known.update(found)
+                self.known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_BYTES)
         return np.frombuffer(b"".join(parts), "<u4")
 
+    def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of different words, found in one go: a token belongs to the word
+        in which it starts."""
+        texts = [word.decode() for word in words]
+        tokens = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        places = np.array([start for start, _ in tokens.offsets], np.int64)
+        starts = np.fromiter(accumulate((len(text) + 1 for text in texts), initial=0), np.int64, len(texts) + 1)
+        cuts = (4 * np.searchsorted(places, starts)).tolist()
+        ids = np.array(tokens.ids, "<u4").tobytes()
+        return {word: ids[a:b] for word, a, b in zip(words, cuts[:-1], cuts[1:])}
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
