@@ -69,6 +69,12 @@ def trip_summary(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_summary_from_histogram(hist: DataFrame) -> DataFrame:
+    """:func:`trip_summary` from :func:`ride_minutes_histogram` rows."""
+    per_label = hist.groupBy("trip", "ride_minutes").agg(F.sum("rides").alias("rides"))
+    return percentiles_from_counts(per_label, ["trip"], "ride_minutes", "rides", {"p50_minutes": 0.5}, count_name="trips")
+
+
 def daily_ride_trend(trips: DataFrame) -> DataFrame:
     """Per trip and local service date: count, observed p50/p90 and mean minutes."""
     d = trips.withColumn("service_date", F.to_date("departed_local"))

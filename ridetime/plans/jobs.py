@@ -46,7 +46,7 @@ def _zones(spark: SparkSession, tables: str):
 def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
     """In-zone readings, materialised once in the shared checkpoint folder.
 
-    Visits and trips walk each track several times (previous and next
+    Visits walk each track several times (previous and next
     sightings, running counts); reading a stored copy keeps the silver
     pipeline from being recomputed for every walk.
     """
@@ -54,7 +54,9 @@ def _in_zone(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, tables: str) -> DataFrame:
-    return trips.trips_from_in_zone(_in_zone(spark, tables))
+    """Rides of all landed files, found in one walk along each track. Reports
+    that read them more than once store them first."""
+    return trips.detect_trips(_silver(spark, tables), _zones(spark, tables))
 
 
 # --- silver -----------------------------------------------------------------
@@ -172,7 +174,7 @@ def ride_time_stats_approx(spark: SparkSession, tables: str) -> DataFrame:
 def daily_ride_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Ride-time trend per trip label and local service date."""
     _start(spark)
-    return stats.daily_ride_trend(_trips(spark, tables))
+    return stats.daily_ride_trend(materialise(_trips(spark, tables)))
 
 
 def ride_time_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -184,14 +186,14 @@ def ride_time_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def slow_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Rides slower than their bucket's p90."""
     _start(spark)
-    t = _trips(spark, tables)
+    t = materialise(_trips(spark, tables))
     return stats.slow_trips(t, stats.ride_time_stats(t))
 
 
 def trips_by_line(spark: SparkSession, tables: str) -> DataFrame:
     """Ride-time statistics per line, direction and trip label."""
     _start(spark)
-    return stats.trips_by_line(_trips(spark, tables))
+    return stats.trips_by_line(materialise(_trips(spark, tables)))
 
 
 def estimate_backtest(spark: SparkSession, tables: str) -> DataFrame:
