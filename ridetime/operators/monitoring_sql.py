@@ -266,3 +266,13 @@ FROM bronze_runs r LEFT JOIN taken t ON t.run_id = r.run_id
 GROUP BY r.run_id, r.started_at, r.status
 """
 )
+
+ARCHIVED_HOURS_SQL = (
+    "WITH"
+    + RUNS_CTE
+    + """
+SELECT run_at::DATE AS dt, hour(run_at)::INTEGER AS hour, count(*) AS documents, sum(lines)::BIGINT AS polls,
+       min(run_at) AS first_run_at, max(run_at) AS last_run_at
+FROM reported GROUP BY 1, 2
+"""
+)

@@ -245,3 +245,30 @@ LEFT JOIN stats s ON s.trip = k.trip AND s.hour_local = hour(m.left_local)
      AND s.day_type = CASE WHEN isodow(m.left_local) IN (6, 7) THEN 'weekend' ELSE 'weekday' END
 """
 )
+
+INDIRECT_CTE = (
+    BUCKETED_CTE
+    + """,
+judged AS (
+    SELECT b.*, EXISTS (
+        SELECT 1 FROM silver s WHERE s.vehicle = b.vehicle AND s.position_at > b.departed_at AND s.position_at < b.arrived_at
+          AND (s.line IS DISTINCT FROM b.line OR s.direction IS DISTINCT FROM b.direction)) AS indirect
+    FROM bucketed b
+)"""
+)
+
+DIRECT_RIDE_STATS_SQL = (
+    "WITH"
+    + INDIRECT_CTE
+    + """,
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY trip, day_type, hour_local, indirect ORDER BY ride_minutes) AS place,
+           count(*) OVER (PARTITION BY trip, day_type, hour_local, indirect) AS size
+    FROM judged
+)
+SELECT trip, day_type, hour_local, count(*) AS trips, count(*) FILTER (WHERE NOT indirect) AS direct_trips,
+       min(ride_minutes) FILTER (WHERE NOT indirect AND place = ceil(0.5 * size)) AS p50_minutes,
+       min(ride_minutes) FILTER (WHERE NOT indirect AND place = ceil(0.9 * size)) AS p90_minutes
+FROM placed GROUP BY trip, day_type, hour_local
+"""
+)

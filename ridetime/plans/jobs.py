@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ridetime.config import RAW_PREFIX
 from ridetime.functions import parse_instant
-from ridetime.operators import backtest, cleaning, fleet, landing, live, monitoring, registry, snapshots, stats, trips, visits, zones
-from ridetime.plans import incremental, layers, refresh, reprocess
+from ridetime.operators import backtest, cleaning, detours, fleet, landing, live, monitoring, registry, snapshots, stats, trips, visits, zones
+from ridetime.plans import archive, incremental, layers, refresh, reprocess
 from ridetime.plans import landing as landing_plan
 from ridetime.schemas import LANDED_SNAPSHOT, SILVER_COLUMNS, TRIP_COLUMNS
 from ridetime.session import state_folder, use_utc
@@ -202,6 +202,19 @@ def estimate_backtest(spark: SparkSession, tables: str) -> DataFrame:
     return backtest.estimate_backtest(materialise(_trips(spark, tables)))
 
 
+def direct_ride_stats(spark: SparkSession, tables: str, database: str = DATABASE) -> DataFrame:
+    """Ride times of direct rides only. Rides during which the bus turned round
+    or served another line go to the table ``indirect_rides``."""
+    _start(spark)
+    ensure_database(spark, database)
+    silver = materialise(_silver(spark, tables))
+    rides = materialise(trips.detect_trips(silver, _zones(spark, tables)))
+    indirect = replace_table(
+        detours.indirect_rides(rides, silver), qualified(database, "indirect_rides"), "Rides with a turn or another line on the way."
+    )
+    return detours.direct_ride_stats(rides, indirect)
+
+
 def live_arrivals(spark: SparkSession, tables: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Buses between zones at ``as_of`` and their typical and bad-day arrivals.
 
@@ -485,6 +498,16 @@ def run_documents(spark: SparkSession, tables: str) -> DataFrame:
     return snapshots.nest_snapshots(polls, ["file_path", "run_at", "source"])
 
 
+def compact_landing(spark: SparkSession, tables: str, database: str = DATABASE) -> DataFrame:
+    """Pack landed snapshots into an hourly archive, so that later jobs need
+    not open one file per run; a rerun adds what landed since. Returns one row
+    per archived hour."""
+    _start(spark)
+    ensure_database(spark, database)
+    tag = state_folder(spark, "compact_landing", tables, database).rsplit("/", 1)[-1]
+    return archive.archived_hours(archive.archive_snapshots(landed_snapshots(spark, tables), qualified(database, f"snapshot_archive_{tag}")))
+
+
 def sync_landing(
     spark: SparkSession,
     tables: str,

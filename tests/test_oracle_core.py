@@ -28,6 +28,7 @@ CASES = [
     ("trips_by_line", trips_sql.TRIPS_BY_LINE_SQL),
     ("trip_funnel", trips_sql.TRIP_FUNNEL_SQL),
     ("estimate_backtest", trips_sql.ESTIMATE_BACKTEST_SQL),
+    ("direct_ride_stats", trips_sql.DIRECT_RIDE_STATS_SQL),
     ("live_arrivals", trips_sql.LIVE_ARRIVALS_SQL),
 ]
 

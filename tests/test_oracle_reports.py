@@ -35,6 +35,7 @@ CASES = [
     ("collection_gap_daily", monitoring_sql.MISSED_MINUTES_DAILY_SQL, False),
     ("reconcile_landing", monitoring_sql.RECONCILED_LANDING_SQL, False),
     ("bronze_ingest_log", monitoring_sql.INGEST_LOG_SQL, False),
+    ("compact_landing", monitoring_sql.ARCHIVED_HOURS_SQL, False),
     ("reading_age_stats", fleet_sql.READING_AGE_STATS_SQL, False),
     ("repeated_readings", fleet_sql.REPEATED_READINGS_SQL, False),
     ("hourly_active_vehicles", fleet_sql.HOURLY_ACTIVE_VEHICLES_SQL, False),
