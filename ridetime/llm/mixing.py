@@ -3,11 +3,13 @@
 Tokens are counted by source, language and topic. Raking finds one factor for
 each value of the three, so that the re-weighted tokens meet the target share
 of every source, every language and every topic at once. Documents are then
-kept with probabilities proportional to those factors.
+sampled with chances proportional to those factors. Where a value is scarcer
+than its target asks for, its documents are expected more than once.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,8 @@ from ridetime.llm.text_bytes import BYTE_CODES, LOWER, blocks, prefix_sums, runs
 from ridetime.llm.tokens import WordTokenizer, word_tokenizer
 from ridetime.sources.tables import read_table
 
+log = logging.getLogger("ridetime")
+
 TOPICS = 8
 #: Most passes over all documents in which topics are learned.
 TOPIC_ROUNDS = 15
@@ -31,8 +35,6 @@ KEEP = 0.5
 #: Largest relative miss of a target at which raking stops, and its most rounds.
 TOLERANCE = 1e-3
 ROUNDS = 40
-#: Languages with a target of their own, by tokens; the rest share one.
-LANGUAGES = 200
 
 _BUCKETS = 1 << 12
 _UNIT = 1 << 24
@@ -174,18 +176,18 @@ def _targets(tokens: np.ndarray, flattening: float) -> np.ndarray:
 
 
 def rake(tokens: DataFrame, flattening: float = FLATTENING, keep: float = KEEP) -> DataFrame:
-    """Keep probability of each (source, lang, topic) of ``tokens``, which
-    also has tokens, their number.
+    """Expected copies of each document of every (source, lang, topic) of
+    ``tokens``, which also has tokens, their number.
 
     Sources stay in Spark, however many there are: each round sets all source
     factors in one pass and returns one sum for each language and topic, whose
-    factors are then set here. Probabilities are scaled to keep a share of
-    ``keep`` of all tokens; none exceeds 1.
+    factors are then set here. Copies are scaled to a share of ``keep`` of all
+    tokens. A miss of the targets by more than TOLERANCE is logged.
     """
     tokens = stored(tokens.where("tokens > 0"))
     cells = tokens.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).collect()
     if not cells:
-        return tokens.select("source", "lang", "topic", F.lit(1.0).alias("probability"))
+        return tokens.select("source", "lang", "topic", F.lit(1.0).alias("expected"))
     langs, lang = np.unique([c["lang"] for c in cells], return_inverse=True)
     topics, topic = np.unique([c["topic"] for c in cells], return_inverse=True)
     held = np.array([c["tokens"] for c in cells], float)
@@ -208,7 +210,7 @@ def rake(tokens: DataFrame, flattening: float = FLATTENING, keep: float = KEEP)
         return F.array(*[F.lit(float(x)) for x in factors])
 
     factors = np.ones(len(cells))
-    for _ in range(ROUNDS):
+    for attempt in range(ROUNDS):
         weighted = F.transform_values("held", lambda cell, n: n * F.get(factor(factors), cell))
         total = F.aggregate(F.map_values("weighted"), F.lit(0.0), lambda a, b: a + b)
         sums = (
@@ -224,6 +226,8 @@ def rake(tokens: DataFrame, flattening: float = FLATTENING, keep: float = KEEP)
         miss = max(np.abs(np.bincount(lang, now) / lang_target - 1).max(), np.abs(np.bincount(topic, now) / topic_target - 1).max())
         if miss <= TOLERANCE:
             break
+        if attempt == ROUNDS - 1:
+            log.warning("shares miss their targets by up to %.1f %%", 100 * miss)
         for _ in range(20):
             for group, target in ((lang, lang_target), (topic, topic_target)):
                 change = (target / np.maximum(np.bincount(group, now), 1e-300))[group]
@@ -231,29 +235,22 @@ def rake(tokens: DataFrame, flattening: float = FLATTENING, keep: float = KEEP)
     totals = by_source.select(
         "source", F.aggregate(F.map_values(F.transform_values("held", lambda cell, n: n * F.get(factor(factors), cell))), F.lit(0.0), lambda a, b: a + b).alias("total")
     )
-    weighted = stored(
-        placed.join(stored(totals), "source").select(
-            "source", "lang", "topic", "tokens", (F.get(factor(factors), F.col("cell")) * F.col("target") / F.col("total") * float(held.sum())).alias("weight")
-        )
-    )
-    # One pass tries a range of scales, since probabilities stop at 1.
-    scales = np.geomspace(keep, keep * 1000, 200)
-    tried = weighted.select("tokens", "weight", F.explode(factor(scales)).alias("scale"))
-    reached = tried.groupBy("scale").agg(F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("scale") * F.col("weight"))).alias("kept")).collect()
-    best = min(reached, key=lambda r: (abs(r["kept"] - keep * held.sum()), r["scale"]))["scale"]
-    return stored(weighted.select("source", "lang", "topic", F.least(F.lit(1.0), best * F.col("weight")).alias("probability")))
+    weight = F.get(factor(factors), F.col("cell")) * F.col("target") / F.col("total") * float(held.sum())
+    return stored(placed.join(stored(totals), "source").select("source", "lang", "topic", (keep * weight).alias("expected")))
 
 
 def mix_documents(documents: DataFrame, flattening: float = FLATTENING, keep: float = KEEP) -> DataFrame:
-    """Add topic, tokens, probability and sampled to ``documents``.
+    """Add topic, tokens, expected, copies and sampled to ``documents``.
 
-    ``documents`` has doc_id, text, source and lang. sampled is drawn by a hash
-    of the row, so repeated rows and repeated runs agree. Null sources and
+    ``documents`` has doc_id, text, source and lang. copies says how often a
+    document belongs in the mix, sampled whether it does at all: expected is
+    rounded up or down by a hash of the row, so that the average is kept and
+    repeated rows and repeated runs agree. Null sources and
     languages each form a value of their own. Texts without tokens have no
-    weight in any share and are always sampled. All columns stay, except
-    earlier ones of the four names. An empty table stays empty.
+    weight in any share and are always sampled once. All columns stay, except
+    earlier ones of the five names. An empty table stays empty.
     """
-    return _mixed(_measured(documents.drop("topic", "tokens", "probability", "sampled")), flattening, keep)
+    return _mixed(_measured(documents.drop("topic", "tokens", "expected", "copies", "sampled")), flattening, keep)
 
 
 def _measured(documents: DataFrame) -> DataFrame:
@@ -265,23 +262,22 @@ def _measured(documents: DataFrame) -> DataFrame:
 def _mixed(documents: DataFrame, flattening: float = FLATTENING, keep: float = KEEP) -> DataFrame:
     """``mix_documents`` for measured documents, which need no text any more."""
     documents = stored(documents)
-    known = documents.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    lang = F.when(F.col("lang").isin([r["lang"] for r in known if r["lang"] is not None]), F.col("lang")).otherwise("")
-    rows = with_topics(documents, learn_topics(documents)).withColumn("_source", F.coalesce("source", F.lit(""))).withColumn("_lang", lang)
+    rows = with_topics(documents, learn_topics(documents)).withColumn("_source", F.coalesce("source", F.lit(""))).withColumn("_lang", F.coalesce("lang", F.lit("")))
     tokens = rows.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic")).agg(F.sum("_tokens").alias("tokens"))
     chances = rake(tokens, flattening, keep).select(
-        F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), "probability"
+        F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"), "expected"
     )
     return (
         rows.join(chances, ["_source", "_lang", "_topic"], "left")
-        .withColumn("probability", F.when(F.col("_tokens") > 0, F.col("probability")).otherwise(1.0))
-        .withColumn("sampled", F.col("_draw") < F.col("probability"))
+        .withColumn("expected", F.when(F.col("_tokens") > 0, F.col("expected")).otherwise(1.0))
+        .withColumn("copies", F.floor(F.col("expected") + F.col("_draw")))
+        .withColumn("sampled", F.col("copies") > 0)
         .withColumnsRenamed({"_topic": "topic", "_tokens": "tokens"})
         .drop("_source", "_lang", "_draw")
     )
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Topic, probability and sampling decision of every document of the folder."""
+    """Topic, expected and drawn copies of every document of the folder."""
     documents = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
     return _mixed(_measured(documents).drop("text"))

@@ -170,7 +170,7 @@ def test_mixing_meets_its_targets(spark, documents, nothing):
         for r in chances:
             n = tokens[tuple(r)[:3]]
             before[r[place]] = before.get(r[place], 0) + n
-            after[r[place]] = after.get(r[place], 0) + n * r.probability
+            after[r[place]] = after.get(r[place], 0) + n * r.expected
         scale = sum(n**0.7 for n in before.values())
         for value, n in before.items():
             assert after[value] / sum(after.values()) == pytest.approx(n**0.7 / scale, rel=0.01)
