@@ -39,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents sampled to the target shares of sources, languages and topics."""
-    return mixing.mix_documents(docs).where("sampled").select(*docs.columns)
+    """Documents sampled to the target shares of sources, languages and topics;
+    those of scarce ones may come more than once."""
+    mixed = mixing.mix_documents(docs).where("sampled")
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
