@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetime.llm.storage import stored
 from ridetime.operators.joins import join_on_hot_keys
 
 #: Rows of either table that one task holds.
@@ -43,7 +44,9 @@ def meet(
     left out. ``left`` and ``right`` are read twice: store what is costly.
     """
     counts = [rows.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name)) for rows, name in ((left, "_lefts"), (right, "_rights"))]
-    blocks = counts[0].join(counts[1], on)
+    # Stored, so that the planner knows how small it is and sends this table to
+    # every task, not the rows: one that visits many parts looks small as well.
+    blocks = stored(counts[0].join(counts[1], on))
     lefts = (
         join_on_hot_keys(left, blocks, on, ids[0])
         .withColumn("_left", F.pmod(F.xxhash64(ids[0]), "_lefts"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridetime.llm import hard_negatives, routed_search, tiles
+from ridetime.llm.storage import stored
 
 COLUMNS = "vec_id long, label int, vector array<double>, _left int, part string"
 
@@ -101,3 +103,14 @@ def test_partitions_are_balanced_and_keep_neighbours_together():
     parts = routed_search.balanced_partitions(graph, 8)
     assert np.bincount(parts).tolist() == [100] * 8
     assert (parts[graph] == parts[:, None]).mean() > 0.9
+
+
+def test_rows_that_visit_many_parts_are_not_sent_to_every_task(spark):
+    vector = F.array(*map(F.rand, range(64))).alias("vector")
+    rows = spark.range(4000).select(F.col("id").alias("vec_id"), (F.col("id") % 64).cast("int").alias("part"), vector)
+    vectors = stored(rows)
+    asked = stored(rows.where("vec_id % 10 = 0"))
+    queries = asked.select(F.col("vec_id").alias("query_id"), "vector", F.explode(F.array(*map(F.lit, range(64)))).alias("part"))
+    met = tiles.meet(queries, vectors, ["part"], ("query_id", "vec_id"), lambda left, right: left, "query_id long")
+    joins = [line for line in met._jdf.queryExecution().executedPlan().toString().splitlines() if "HashJoin [coalesce(part" in line]
+    assert len(joins) == 2 and all("BuildRight" in line for line in joins)
