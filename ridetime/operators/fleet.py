@@ -9,7 +9,7 @@ from ridetime.config import LOCAL_TZ, TRACK
 from ridetime.functions import haversine_m, local_time
 from ridetime.operators.joins import join_on_keys
 from ridetime.operators.percentiles import observed_percentiles
-from ridetime.operators.sequences import with_next, with_previous
+from ridetime.operators.sequences import with_surroundings
 
 
 def reading_ages(flat: DataFrame) -> DataFrame:
@@ -148,10 +148,7 @@ def gps_jump_filter(silver: DataFrame, max_speed_kmh: float = 120.0) -> DataFram
     """
     here = F.struct("lat", "lon", "position_at")
     s = silver.withColumn("_here", here)
-    s = with_previous(s, list(TRACK), "position_at", {"_here": "_before"})
-    s = with_previous(s, list(TRACK), "position_at", {"_before": "_before2"})
-    s = with_next(s, list(TRACK), "position_at", {"_here": "_after"})
-    s = with_next(s, list(TRACK), "position_at", {"_after": "_after2"})
+    s = with_surroundings(s, list(TRACK), "position_at", "_here", ("_before2", "_before", "_after", "_after2"))
 
     def impossible(a: str, b: str) -> Column:
         """Null when either reading is missing."""

@@ -71,6 +71,37 @@ def _neighbour(df: DataFrame, keys, order, cols, forward: bool) -> DataFrame:
     return joined.select(*base_cols, *outs)
 
 
+def with_surroundings(df: DataFrame, keys: list[str], order: str, col: str, names: tuple[str, str, str, str]) -> DataFrame:
+    """Add the values of ``col`` (never null) on the group's rows around each
+    row: ``names`` are those of the row two before, the one before, the one
+    after and the one two after; null beyond the group's ends."""
+    base_cols = df.columns
+    w = Window.partitionBy(_KEY, _DAY).orderBy(order)
+    steps = {"_b2": F.lag(col, 2), "_b1": F.lag(col), "_a1": F.lead(col), "_a2": F.lead(col, 2)}
+    inner = _with_day(df, keys, order).select("*", *[step.over(w).alias(name) for name, step in steps.items()])
+    # One row per group-day holds its two first and two last values. It keeps
+    # an input row, so that both branches read the same exchange of the input.
+    ends = inner.where("_b1 is null or _a1 is null").groupBy(_KEY, _DAY).agg(
+        F.first(F.when(F.col("_b1").isNull(), F.array_compact(F.array(col, "_a1"))), True).alias("_first"),
+        F.first(F.when(F.col("_a1").isNull(), F.array_compact(F.array("_b1", col))), True).alias("_last"),
+        F.first(F.struct(*base_cols)).alias("_row"),
+    )
+    days = Window.partitionBy(_KEY).orderBy(_DAY)
+    # The day next to this one may hold a single row; then the second is a day further.
+    across = ends.select(
+        _KEY,
+        _DAY,
+        F.flatten(F.array_compact(F.array(F.lag("_last", 2).over(days), F.lag("_last").over(days)))).alias("_earlier"),
+        F.flatten(F.array_compact(F.array(F.lead("_first").over(days), F.lead("_first", 2).over(days)))).alias("_later"),
+        F.col("_row").isNotNull().alias("_k"),
+    )
+    joined = inner.join(across.where("_k"), [_KEY, _DAY], "left")
+    before = F.concat("_earlier", F.array_compact(F.array("_b2", "_b1")))
+    after = F.concat(F.array_compact(F.array("_a1", "_a2")), "_later")
+    places = ((before, -2), (before, -1), (after, 1), (after, 2))
+    return joined.select(*base_cols, *[F.try_element_at(rows, F.lit(at)).alias(name) for (rows, at), name in zip(places, names)])
+
+
 def running_sum(df: DataFrame, keys: list[str], order: str, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to and
     including this one, in ``order``."""

@@ -3,7 +3,7 @@ trip detection adds a single exchange on the track."""
 
 from __future__ import annotations
 
-from ridetime.operators import cleaning, monitoring, stats, trips, zones
+from ridetime.operators import cleaning, fleet, monitoring, stats, trips, zones
 from ridetime.sources.tables import landed_snapshots, read_table
 
 
@@ -37,3 +37,12 @@ def test_trips_shuffle_by_track_and_day(spark, sf001, scratch):
     assert len(exchanges) == 3
     assert all("_seq_key" in ln for ln in exchanges)
     assert sum("_seq_day" in ln for ln in exchanges) == 2
+
+
+def test_jump_filter_walks_each_track_once(spark, sf001, scratch):
+    """Readings are exchanged once; the other exchanges carry one row per track-day."""
+    path = scratch + "/plan_jumps"
+    cleaning.clean_positions(landed_snapshots(spark, sf001)).write.mode("overwrite").parquet(path)
+    exchanges = [ln for ln in plan(fleet.gps_jump_filter(spark.read.parquet(path))).splitlines() if "Exchange hashpartitioning" in ln]
+    # Before it is run, the plan shows the reused exchange of the readings twice.
+    assert len(exchanges) <= 4
