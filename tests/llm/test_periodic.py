@@ -39,7 +39,7 @@ def repeating_words(rng: random.Random) -> list[str]:
 
 def test_runs_match_a_search_of_every_period():
     rng, found = random.Random(2), 0
-    for _ in range(400):
+    for _ in range(600):
         words = repeating_words(rng)
         numbers = np.unique(words, return_inverse=True)[1] if words else np.zeros(0, int)
         runs = [tuple(run) for run in periodic.find_runs(numbers)]
