@@ -12,7 +12,7 @@ from ridetime.plans import incremental, jobs
 from ridetime.sources.catalog import ensure_database, fresh_table
 from ridetime.sources.tables import landed_snapshots, read_table
 from ridetime.streaming.jobs import refresh_after_readings
-from tests.builders import H, P, poll, snapshot, snapshots_df, ts, vehicle, zones_df
+from tests.builders import H, O, P, poll, snapshot, snapshots_df, ts, vehicle, zones_df
 from tests.oracle import spark_rows
 
 
@@ -116,6 +116,29 @@ def test_late_readings_recompute_their_own_hours_only(spark):
     assert every.count() == 5
 
 
+def test_refresh_copies_no_readings_outside_zones(spark, monkeypatch):
+    """Silver is rewritten without a copy beside it, and only readings in a
+    zone are set aside to find rides."""
+    ensure_database(spark, "copies_test")
+    silver, stored, zs = "copies_test.silver", "copies_test.trips", zones_df(spark)
+    outside = [snapshot(lines=[poll([vehicle(p=f"v{i}", lat=O[0], lon=O[1]) for i in range(50)])], path=f"far{n}.json.gz") for n in range(2)]
+    copies, store = [], incremental.materialise
+
+    def counted(df):
+        copy = store(df)
+        copies.append(copy.count() if "position_at" in df.columns else 0)
+        return copy
+
+    monkeypatch.setattr(incremental, "materialise", counted)
+    runs = [*ride("2024-01-05", "a", "12:40:00"), *outside]
+    for batch in (runs, outside):
+        refresh_after_readings(cleaning.valid_readings(snapshots_df(spark, batch)), silver, stored, zs)
+    assert max(copies) == 2
+    every = cleaning.clean_positions(snapshots_df(spark, runs))
+    assert spark_rows(fresh_table(spark, silver).select(*every.columns)) == spark_rows(every)
+    assert every.count() == 52 and fresh_table(spark, stored).count() == 1
+
+
 def test_window_holds_rides_of_just_over_two_hours(spark):
     """Ride times count whole seconds, so this one lasts 7,200 of them."""
     runs = snapshots_df(spark, ride("2024-01-05", "a", "14:00:00.900000", "12:00:00.100000"))
