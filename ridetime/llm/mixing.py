@@ -101,7 +101,9 @@ def _nearest(places: np.ndarray, weights: np.ndarray, edges: np.ndarray, centres
     scores = np.repeat(-centres[_BUCKETS:], len(edges) - 1, axis=0)
     filled = np.flatnonzero(np.diff(edges))
     if len(filled):
-        scores[filled] += np.add.reduceat(centres[places] * weights[:, None], edges[filled], axis=0)
+        shares = np.take(centres, places, axis=0)
+        shares *= weights[:, None]
+        scores[filled] += np.add.reduceat(shares, edges[filled], axis=0)
     return scores.argmax(axis=1)
 
 
