@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridetime.llm.packing import default_tokenizer_file
 from ridetime.llm.storage import row_key, stored
 from ridetime.llm.text_bytes import BYTE_CODES, LOWER, blocks, prefix_sums, runs, span_hashes
-from ridetime.llm.tokens import WordTokenizer, word_tokenizer
+from ridetime.llm.tokens import TokenCounter, token_counter
 from ridetime.sources.tables import read_table
 
 log = logging.getLogger("ridetime")
@@ -43,17 +43,19 @@ _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FOLDED = BYTE_CODES[LOWER]
 
 
-def _word_counts(texts: pa.Array, tokenizer: WordTokenizer) -> pa.Array:
+def _word_counts(texts: pa.Array, counter: TokenCounter) -> pa.Array:
     """Number of tokens of each text, and its distinct hashed words (16 bits
     each) with their counts (32 bits each)."""
     found = [pa.array([], _WORDS)]
     for block in blocks(texts):
         starts, ends, bounds = runs(block.data, block.offsets, ~_SPACE)
-        buckets = (span_hashes(prefix_sums(block.data, _FOLDED), starts, ends) >> np.uint64(52)).astype(np.int64)
+        hashes = span_hashes(prefix_sums(block.data, _FOLDED), starts, ends)
+        cased = hashes if counter.ignores_case else span_hashes(prefix_sums(block.data), starts, ends)
+        tokens = counter.count(block.data, block.offsets, starts, ends, cased)
+        buckets = (hashes >> np.uint64(52)).astype(np.int64)
         n = len(bounds) - 1
         keys, counts = np.unique(np.repeat(np.arange(n), np.diff(bounds)) * _BUCKETS + buckets, return_counts=True)
         edges = np.searchsorted(keys, np.arange(n + 1) * _BUCKETS)
-        tokens = [len(tokenizer.encode(text.as_py() or "")) for text in texts.slice(block.first, n)]
         packed = [
             pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((edges * x.itemsize).astype(np.int32)), pa.py_buffer(x)])
             for x in ((keys % _BUCKETS).astype("<u2"), counts.astype("<u4"))
@@ -70,7 +72,7 @@ def with_words(documents: DataFrame, tokenizer_file: str | None = None) -> DataF
 
     @F.arrow_udf("struct<tokens long, buckets binary, counts binary>")
     def measure(texts: pa.Array) -> pa.Array:
-        return _word_counts(texts, word_tokenizer(definition.value))
+        return _word_counts(texts, token_counter(definition.value))
 
     return documents.withColumn("_words", measure("text"))
 
